@@ -86,6 +86,16 @@ def time_profile(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         F.count_if(F.col("step") > gap).alias("gaps"),
         F.max(F.when(F.col("step") > gap, F.col("step"))).alias("max_gap"),
     )
+    return link_days(days, settings)
+
+
+def link_days(days: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Contract timing from day summaries, adding the step from each day to the next.
+
+    ``days`` holds per (contract, src_date): first_ts, last_ts, dup_rows, dup_times, and
+    gaps and max_gap within the day. Only one row per day is ordered per contract.
+    """
+    gap = F.lit(float(settings.gap_minutes))
     wd = Window.partitionBy("contract").orderBy("src_date")
     linked = days.withColumn("cross", _step_minutes(F.lag("last_ts").over(wd), F.col("first_ts")))
     return linked.groupBy("contract").agg(

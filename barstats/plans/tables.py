@@ -18,7 +18,8 @@ from barstats.operators import quality as V
 from barstats.operators import reports as R
 from barstats.operators import sessions as N
 from barstats.operators import walkforward as W
-from barstats.plans.ingest import accepted_bars, ingest_history, ingest_lines
+from barstats.plans import jobs as J
+from barstats.plans.ingest import accepted_bars, ingest_history, ingest_lines, store_ingested
 from barstats.sources.bars import (
     parse_bar_lines,
     read_bar_history,
@@ -27,6 +28,7 @@ from barstats.sources.bars import (
     read_forecast_requests,
     table_path,
 )
+from barstats.sources.store import merge_into_store, read_bar_store, scratch_dir
 
 
 # ---- shared inputs ---------------------------------------------------------------
@@ -356,3 +358,64 @@ def next_day_class_model(spark, data_dir):
     cl = D.classify_days(D.daily_ohlcv(b))
     return fit_and_score(cl, N.session_range_pivot(N.session_rollup(b)))
 
+
+
+# ---- whole jobs over a bar store -----------------------------------------------------
+
+def _history_store(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """Ingest ``bar_history`` into a new store under ``work`` and read it back."""
+    ing = ingest_history(raw_bars(spark, data_dir))
+    store_ingested(ing, store=f"{work}/store", findings=f"{work}/findings")
+    return read_bar_store(spark, f"{work}/store")
+
+
+def analyze_days(spark, data_dir):
+    work = scratch_dir(spark, "analyze-days")
+    return J.analyze_days(_history_store(spark, data_dir, work), f"{work}/out").main
+
+
+def analyze_sessions(spark, data_dir):
+    work = scratch_dir(spark, "analyze-sessions")
+    b = _history_store(spark, data_dir, work)
+    days = J.analyze_days(b, f"{work}/days")
+    return J.analyze_sessions(b, f"{work}/out", days.main).main
+
+
+def analyze_patterns(spark, data_dir):
+    work = scratch_dir(spark, "analyze-patterns")
+    b = _history_store(spark, data_dir, work)
+    days = J.analyze_days(b, f"{work}/days")
+    ses = J.analyze_sessions(b, f"{work}/sessions", days.main)
+    return J.analyze_patterns(days.main, ses.tables["sessions_full"], f"{work}/out").main
+
+
+def analyze_months(spark, data_dir):
+    work = scratch_dir(spark, "analyze-months")
+    days = J.analyze_days(_history_store(spark, data_dir, work), f"{work}/days")
+    return J.analyze_months(days.main, f"{work}/out").main
+
+
+def compare_contracts(spark, data_dir):
+    work = scratch_dir(spark, "compare-contracts")
+    b = _history_store(spark, data_dir, work)
+    days = J.analyze_days(b, f"{work}/days")
+    ses = J.analyze_sessions(b, f"{work}/sessions")
+    return J.compare_contracts(days.main, ses.tables["sessions_full"], pairs(spark, data_dir), f"{work}/out").main
+
+
+def merge_bar_store(spark, data_dir):
+    """History into an empty store, then the landed export files merged contract by contract."""
+    work = scratch_dir(spark, "merge-store")
+    store = f"{work}/store"
+    store_ingested(ingest_history(raw_bars(spark, data_dir)), store=store)
+    merge_into_store(store, ingest_lines(read_bar_lines(spark, table_path(data_dir, "bar_files"))).bars)
+    return read_bar_store(spark, store)
+
+
+def full_analysis(spark, data_dir):
+    """Both sources into one store, then every job; returns the manifest of tables written."""
+    work = scratch_dir(spark, "full-analysis")
+    store = f"{work}/store"
+    store_ingested(ingest_history(raw_bars(spark, data_dir)), store=store)
+    merge_into_store(store, ingest_lines(read_bar_lines(spark, table_path(data_dir, "bar_files"))).bars)
+    return J.full_analysis(spark, read_bar_store(spark, store), pairs(spark, data_dir), f"{work}/out")
