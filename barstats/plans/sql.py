@@ -563,6 +563,90 @@ SELECT contract, trade_date, n_prior, CASE WHEN n_prior >= 20 THEN q1 END AS t1,
 FROM prior""")
 
 
+# Jobs and streams that return the rows of a query stated above.
+ANALYZE_DAYS_SQL = CLASSIFY_DAYS_SQL
+ANALYZE_SESSIONS_SQL = SESSION_OHLCV_SQL
+ANALYZE_PATTERNS_SQL = RULE_BOOK_SQL
+ANALYZE_MONTHS_SQL = MONTHLY_RANKING_SQL
+STREAM_DAILY_OHLCV_SQL = DAILY_OHLCV_SQL
+STREAM_SESSION_OHLCV_SQL = SESSION_OHLCV_SQL
+STREAM_CONTRACT_ACCEPTANCE_SQL = CONTRACT_ACCEPTANCE_SQL
+
+COMPARE_CONTRACTS_SQL = _with(_SESSIONS + _METRICS, """
+, act AS (
+  SELECT contract,
+    coalesce(sum(bar_range_sum) FILTER (WHERE session = 'ASIA'), 0) / count(DISTINCT trade_date) AS asia_activity,
+    coalesce(sum(bar_range_sum) FILTER (WHERE session = 'EUROPE'), 0) / count(DISTINCT trade_date) AS europe_activity,
+    coalesce(sum(bar_range_sum) FILTER (WHERE session = 'NY'), 0) / count(DISTINCT trade_date) AS ny_activity
+  FROM sessions GROUP BY contract)
+SELECT * FROM metrics LEFT JOIN act USING (contract)""")
+
+
+# Raw export lines parsed into typed bars; corrupt lines keep null values.
+_PARSED = r"""
+lines AS (
+  SELECT regexp_replace(file_name, '\.txt$', '') AS contract, line_no,
+    regexp_replace(regexp_replace(line, '^[ \t\r\n]*' || chr(65279), ''), '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS text
+  FROM bar_files),
+fields AS (
+  SELECT contract, line_no, string_split(text, ';') AS f FROM lines WHERE text <> ''),
+typed AS (
+  SELECT contract, line_no, len(f) = 6 AS six,
+    trim(f[1], ' \t') AS t, trim(f[2], ' \t') AS o, trim(f[3], ' \t') AS h, trim(f[4], ' \t') AS l,
+    trim(f[5], ' \t') AS c, trim(f[6], ' \t') AS v
+  FROM fields),
+checked AS (
+  SELECT *, coalesce(six AND regexp_full_match(t, '[0-9]{8} [0-9]{6}') AND try_strptime(t, '%Y%m%d %H%M%S') IS NOT NULL
+    AND (o = '' OR regexp_full_match(o, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (h = '' OR regexp_full_match(h, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (l = '' OR regexp_full_match(l, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (c = '' OR regexp_full_match(c, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+    AND (v = '' OR regexp_full_match(v, '[+-]?[0-9]+')), false) AS ok
+  FROM typed),
+parsed AS (
+  SELECT contract, line_no,
+    CASE WHEN ok THEN try_strptime(t, '%Y%m%d %H%M%S') END AS ts_local,
+    CASE WHEN ok AND o <> '' THEN CAST(o AS DOUBLE) END AS open,
+    CASE WHEN ok AND h <> '' THEN CAST(h AS DOUBLE) END AS high,
+    CASE WHEN ok AND l <> '' THEN CAST(l AS DOUBLE) END AS low,
+    CASE WHEN ok AND c <> '' THEN CAST(c AS DOUBLE) END AS close,
+    CASE WHEN ok AND v <> '' THEN CAST(v AS BIGINT) END AS volume,
+    NOT ok AS corrupt
+  FROM checked)"""
+
+PARSE_BAR_FILES_SQL = _with(_PARSED, "SELECT * FROM parsed")
+
+# The verdict and enrichment above, over the parsed lines instead of the typed table;
+# a contract with a corrupt line is rejected too.
+_FILE_BARS = (
+    _PARSED + ",\ngood AS (SELECT * EXCLUDE (corrupt) FROM parsed WHERE NOT corrupt)," + _BARS.replace("bar_history", "good")
+    .replace("SELECT contract FROM verdict WHERE len(errors) = 0",
+             "SELECT contract FROM verdict WHERE len(errors) = 0 AND contract NOT IN "
+             "(SELECT contract FROM parsed WHERE corrupt)")
+)
+
+INGEST_BAR_FILES_SQL = _with(_FILE_BARS, "SELECT * FROM bars")
+STREAM_BAR_FILES_SQL = INGEST_BAR_FILES_SQL
+
+_BOTH = (
+    _BARS + ",\nhist AS (SELECT * FROM bars)," + _FILE_BARS.replace("vp AS (", "fvp AS (").replace("FROM vp", "FROM fvp")
+    .replace("vp.", "fvp.").replace("steps AS (", "fsteps AS (").replace("FROM steps", "FROM fsteps")
+    .replace("gaps AS (", "fgaps AS (").replace("JOIN gaps", "JOIN fgaps").replace("gaps.contract", "fgaps.contract")
+    .replace("dup_times AS (", "fdup_times AS (").replace("FROM dup_times", "FROM fdup_times")
+    .replace("dups AS (", "fdups AS (").replace("JOIN dups", "JOIN fdups").replace("dups.contract", "fdups.contract")
+    .replace("verdict AS (", "fverdict AS (").replace("FROM verdict", "FROM fverdict")
+    .replace("conv AS (", "fconv AS (").replace("FROM conv", "FROM fconv")
+    .replace("bars AS (", "fbars AS (")
+)
+
+# The store after loading the history and merging the files: a delivered, accepted
+# contract replaces its stored rows; others keep theirs.
+MERGE_BAR_STORE_SQL = _with(_BOTH, """
+SELECT * FROM hist WHERE contract NOT IN (SELECT contract FROM fbars)
+UNION ALL SELECT * FROM fbars""")
+REINGEST_AFTER_STOP_SQL = MERGE_BAR_STORE_SQL
+
+
 def all_sql() -> dict[str, str]:
     """Every statement above, keyed by the query it states."""
     out = {}
