@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from barstats.schemas import BAR_LINES, CONTRACT_PAIRS, FORECAST_REQUESTS, RAW_BARS
 
-# A decimal number written with a point, and an integer, as the export format allows.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# Timestamp layout of the export: yyyyMMdd HHmmss.
-TIMESTAMP_PATTERN = r"^([0-9]{4})([0-9]{2})([0-9]{2}) ([0-9]{2})([0-9]{2})([0-9]{2})$"
-# White space trimmed from both ends of a line, and the byte-order mark that may lead it.
-EDGE_SPACE = "[ \t\r\n]"
-BOM = "\ufeff"
+# Field layouts of an export line: a decimal number written with a point, an integer, and
+# the yyyyMMdd HHmmss timestamp. Fields may be padded with spaces or tabs; numbers may be empty.
+_PAD = "[ \t]*"
+DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+INTEGER = r"[+-]?[0-9]+"
+TIMESTAMP = "[0-9]{8} [0-9]{6}"
+LINE_PATTERN = (
+    "^" + _PAD + TIMESTAMP + _PAD
+    + "".join(";" + _PAD + "(" + DECIMAL + ")?" + _PAD for _ in range(4))
+    + ";" + _PAD + "(" + INTEGER + ")?" + _PAD + "$"
+)
+# White space and the byte-order mark trimmed from the ends of a line.
+EDGES = "^[ \t\r\n\ufeff]+|[ \t\r\n]+$"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -65,14 +70,6 @@ def contract_of_file(file_name: F.Column) -> F.Column:
     return F.regexp_replace(file_name, r"\.txt$", "")
 
 
-def _number(field: F.Column, pattern: str, to: str):
-    """(value, ok) for a trimmed numeric field: empty is null and fine; else it must match."""
-    empty = field == ""
-    ok = empty | field.rlike(pattern)
-    value = F.when(~empty & ok, field.cast(to))
-    return value, ok
-
-
 def parse_bar_lines(lines: DataFrame) -> DataFrame:
     """Typed bars from raw export lines, with ``corrupt`` marking lines that do not parse.
 
@@ -81,35 +78,33 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     ``yyyyMMdd HHmmss`` time, four decimal prices written with a point and an integer
     volume; fields are trimmed and an empty numeric field is null. Anything else, a header
     included, is corrupt and gets null values. Values are not range-checked here.
+
+    The shape is checked by one regular expression over the whole line, and the values are
+    then cut out with ``split`` and ``try_cast``, so each line costs two regex passes.
     """
-    clean = F.regexp_replace(
-        F.regexp_replace(F.col("line"), f"^{EDGE_SPACE}*{BOM}", ""), f"^{EDGE_SPACE}+|{EDGE_SPACE}+$", ""
+    text = F.regexp_replace(F.col("line"), EDGES, "")
+    d = lines.select(contract_of_file(F.col("file_name")).alias("contract"), "line_no", text.alias("text")).where(
+        F.col("text") != ""
     )
-    d = lines.select(
-        contract_of_file(F.col("file_name")).alias("contract"), "line_no", clean.alias("text")
-    ).where(F.col("text") != "")
-    parts = F.split(F.col("text"), ";", -1)
-    d = d.select("contract", "line_no", parts.alias("f"))
-    f = [F.trim(F.col("f")[i], F.lit(" \t")) for i in range(6)]
-    six = F.size("f") == 6
-    ts_text = f[0]
+    d = d.select("contract", "line_no", F.col("text").rlike(LINE_PATTERN).alias("shape_ok"),
+                 F.split("text", ";").alias("f"))
+    field = [F.trim(F.get(F.col("f"), i), F.lit(" \t")) for i in range(6)]
+    t = field[0]
     ts = F.try_make_timestamp_ntz(
-        *[F.regexp_extract(ts_text, TIMESTAMP_PATTERN, i).cast("int") for i in range(1, 7)]
+        *[F.substring(t, pos, n).try_cast("int") for pos, n in ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2))]
     )
-    ts_ok = ts_text.rlike(TIMESTAMP_PATTERN) & ts.isNotNull()
-    prices = [_number(f[i], DECIMAL_PATTERN, "double") for i in range(1, 5)]
-    volume = _number(f[5], INTEGER_PATTERN, "bigint")
-    ok = six & ts_ok
-    for _, good in prices + [volume]:
-        ok = ok & good
-    d = d.select(
+    d = d.select("contract", "line_no", "shape_ok", F.when(F.col("shape_ok"), ts).alias("ts"), *[
+        F.nullif(field[i], F.lit("")).alias(f"v{i}") for i in range(1, 6)
+    ])
+    ok = F.col("shape_ok") & F.col("ts").isNotNull()
+    return d.select(
         "contract", "line_no",
-        F.when(ok, ts).alias("ts_local"),
-        *[F.when(ok, v).alias(n) for (v, _), n in zip(prices, ["open", "high", "low", "close"])],
-        F.when(ok, volume[0]).alias("volume"),
-        (~F.coalesce(ok, F.lit(False))).alias("corrupt"),
+        F.when(ok, F.col("ts")).alias("ts_local"),
+        *[F.when(ok, F.col(f"v{i}").try_cast("double")).alias(n)
+          for i, n in zip(range(1, 5), ["open", "high", "low", "close"])],
+        F.when(ok, F.col("v5").try_cast("bigint")).alias("volume"),
+        (~ok).alias("corrupt"),
     )
-    return d
 
 
 def corrupt_lines(parsed: DataFrame) -> DataFrame:
