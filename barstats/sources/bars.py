@@ -55,7 +55,7 @@ def read_export_files(spark: SparkSession, paths) -> DataFrame:
     ``_metadata.file_name`` is percent-encoded, so it is decoded with any literal ``+``
     protected first, since names hold spaces and dots.
     """
-    df = spark.read.option("wholetext", True).text(paths)
+    df = spark.read.text(paths, wholetext=True)
     name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
     lines = df.select(name.alias("file_name"), F.split("value", "\n").alias("parts")).select(
         "file_name", F.posexplode("parts").alias("pos", "line"), F.size("parts").alias("n")
