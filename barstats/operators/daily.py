@@ -139,46 +139,49 @@ def class_of(x: F.Column, t1: F.Column, t2: F.Column) -> F.Column:
 def classify_days(days: DataFrame, metric: str = "day_range", settings: Settings = DEFAULT) -> DataFrame:
     """Day classes from the terciles of the contract's whole history, and upper outliers.
 
-    The per-contract statistics are one small aggregate joined back on contract, rather
-    than a window, so the plan stays a hash join of two day-level tables.
+    The per-contract statistics are windows over the contract's day rows (one row per
+    trading day), so the day roll-up feeding them is computed once.
     """
     x = F.col(metric)
-    stats = (
-        days.where(x.isNotNull())
-        .groupBy("contract")
-        .agg(
-            percentile_at(x, [settings.class_low, settings.class_high]).alias("t"),
-            F.avg(x).alias("mean_x"),
-            F.stddev_samp(x).alias("std_x"),
-        )
-    )
-    joined = days.join(stats, "contract", "left")
-    out = joined.select(
+    wc = Window.partitionBy("contract")
+    t = percentile_at(x, [settings.class_low, settings.class_high]).over(wc)
+    d = days.select(*DAY_COLUMNS, t.alias("t"), F.avg(x).over(wc).alias("mean_x"),
+                    F.stddev_samp(x).over(wc).alias("std_x"))
+    return d.select(
         *DAY_COLUMNS,
         class_of(x, F.col("t")[0], F.col("t")[1]).alias("day_class"),
         F.coalesce(x > F.col("mean_x") + F.lit(settings.outlier_sigmas) * F.col("std_x"), F.lit(False)).alias(
             "is_outlier"
         ),
     )
-    return out
 
 
-def weekday_spine(spark_df: DataFrame) -> DataFrame:
-    """Contracts of ``spark_df`` crossed with Monday to Friday (five rows per contract)."""
-    return spark_df.select("contract").distinct().select(
-        "contract",
-        F.posexplode(F.array(*[F.lit(d) for d in WEEKDAYS])).alias("weekday_no", "weekday"),
-    )
+def per_weekday(df: DataFrame, measures: dict) -> DataFrame:
+    """One aggregate per contract with each measure per weekday, exploded to five rows.
+
+    ``measures`` maps an output name to a function that, given the condition "row is on
+    this weekday", returns an aggregate column. Every contract with a row gets Monday to
+    Friday, without a separate contract list or a join.
+    """
+    aggs = [build(F.col("weekday") == d).alias(f"{i}_{name}")
+            for i, d in enumerate(WEEKDAYS) for name, build in measures.items()]
+    wide = df.groupBy("contract").agg(*aggs)
+    rows = F.array(*[
+        F.struct(F.lit(i).alias("weekday_no"), F.lit(d).alias("weekday"),
+                 *[F.col(f"{i}_{name}").alias(name) for name in measures])
+        for i, d in enumerate(WEEKDAYS)
+    ])
+    return wide.select("contract", F.explode(rows).alias("r")).select("contract", "r.*")
+
+
+def _class_count(cls: str):
+    return lambda on_day: F.count_if(on_day & (F.col("day_class") == cls))
 
 
 def weekday_class_counts_wide(classified: DataFrame) -> DataFrame:
-    counts = classified.groupBy("contract", "weekday").agg(
-        *[F.count_if(F.col("day_class") == c).alias(c.lower()) for c in DAY_CLASSES]
-    )
-    out = weekday_spine(classified).join(counts, ["contract", "weekday"], "left")
-    return out.select(
-        "contract", "weekday", "weekday_no",
-        *[F.coalesce(F.col(c.lower()), F.lit(0)).cast("bigint").alias(c.lower()) for c in DAY_CLASSES],
+    counts = per_weekday(classified, {c.lower(): _class_count(c) for c in DAY_CLASSES})
+    return counts.select(
+        "contract", "weekday", "weekday_no", *[F.col(c.lower()).cast("bigint").alias(c.lower()) for c in DAY_CLASSES]
     ).withColumn("total", F.col("strong") + F.col("intermediate") + F.col("sideways"))
 
 

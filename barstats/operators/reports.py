@@ -6,36 +6,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barstats.functions.expr import ordinal, pct, percentile_at
-from barstats.operators.daily import weekday_class_counts_wide, weekday_spine
+from barstats.operators.daily import per_weekday, weekday_class_counts_wide
 from barstats.settings import DAY_CLASSES, DEFAULT, SESSION_NAMES, WEEKDAYS, Settings
 
 
+def _mean_bar_range(session: str):
+    def build(on_day: F.Column) -> F.Column:
+        held = on_day & (F.col("session") == session)
+        return F.try_divide(F.sum(F.when(held, F.col("bar_range_sum"))),
+                            F.sum(F.when(held, F.col("n_ranges"))).cast("double"))
+
+    return build
+
+
 def weekday_session_matrix(sessions: DataFrame) -> DataFrame:
     """Mean bar range by weekday (Monday to Friday) and session, per contract.
 
     Read from the session roll-up (sum and count of bar ranges per session) rather than
-    from bars, so it costs nothing once the roll-up exists.
+    from bars, as one aggregate per contract.
     """
     s = sessions.withColumn("weekday", F.date_format("trade_date", "EEEE"))
-    agg = s.groupBy("contract", "weekday").agg(
-        *[
-            F.try_divide(
-                F.sum(F.when(F.col("session") == n, F.col("bar_range_sum"))),
-                F.sum(F.when(F.col("session") == n, F.col("n_ranges"))).cast("double"),
-            ).alias(n.lower())
-            for n in SESSION_NAMES
-        ]
-    )
-    out = weekday_spine(sessions).join(agg, ["contract", "weekday"], "left")
-    return out.select("contract", "weekday", "asia", "europe", "ny")
+    m = per_weekday(s, {n.lower(): _mean_bar_range(n) for n in SESSION_NAMES})
+    return m.select("contract", "weekday", "asia", "europe", "ny")
 
 
 def range_histogram(classified: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Counts of day ranges in equal-width bins from each contract's minimum to maximum."""
     n = settings.histogram_bins
-    d = classified.where(F.col("day_range").isNotNull()).select("contract", "day_range")
-    bounds = d.groupBy("contract").agg(F.min("day_range").alias("lo"), F.max("day_range").alias("hi"))
-    j = d.join(bounds, "contract")
+    wc = Window.partitionBy("contract")
+    j = classified.where(F.col("day_range").isNotNull()).select(
+        "contract", "day_range", F.min("day_range").over(wc).alias("lo"), F.max("day_range").over(wc).alias("hi")
+    )
     width = F.col("hi") - F.col("lo")
     bin_ = F.when(
         width > 0, F.least(F.floor(F.lit(float(n)) * (F.col("day_range") - F.col("lo")) / width) + 1, F.lit(n))

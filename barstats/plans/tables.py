@@ -46,6 +46,22 @@ def days(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.daily_ohlcv(bars(spark, data_dir))
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Materialize a small roll-up that several branches of one query read.
+
+    Without it each branch would scan and shuffle the bars again. ``checkpoint`` writes
+    the rows to the session's ``spark.checkpoint.dir`` (shared storage on a cluster) and
+    cuts the lineage, so a lost executor does not send the query back to the bars.
+    """
+    return df.checkpoint(eager=True)
+
+
+def rollups(spark: SparkSession, data_dir: str):
+    """Classified days and the session roll-up from one pass over the accepted bars."""
+    b = bars(spark, data_dir)
+    return shared(D.classify_days(D.daily_ohlcv(b))), shared(N.session_rollup(b))
+
+
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.classify_days(days(spark, data_dir))
 
@@ -159,8 +175,8 @@ def top_days(spark, data_dir):
 
 
 def bar_range_by_class_session(spark, data_dir):
-    b = bars(spark, data_dir)
-    return D.bar_range_by_class_session(N.session_rollup(b), D.classify_days(D.daily_ohlcv(b)))
+    cl, s = rollups(spark, data_dir)
+    return D.bar_range_by_class_session(s, cl)
 
 
 # ---- sessions ----------------------------------------------------------------------
@@ -174,7 +190,7 @@ def session_range_share(spark, data_dir):
 
 
 def session_distribution(spark, data_dir):
-    s = sessions_full(spark, data_dir)
+    s = shared(sessions_full(spark, data_dir))
     return N.session_distribution(N.session_range_share(s), s)
 
 
@@ -187,8 +203,8 @@ def dominant_session_share(spark, data_dir):
 
 
 def session_range_by_class(spark, data_dir):
-    b = bars(spark, data_dir)
-    return N.session_range_by_class(N.session_rollup(b), D.classify_days(D.daily_ohlcv(b)))
+    cl, s = rollups(spark, data_dir)
+    return N.session_range_by_class(s, cl)
 
 
 def session_range_pivot(spark, data_dir):
@@ -196,7 +212,7 @@ def session_range_pivot(spark, data_dir):
 
 
 def session_correlations(spark, data_dir):
-    s = sessions_full(spark, data_dir)
+    s = shared(sessions_full(spark, data_dir))
     return N.session_correlations(N.session_range_pivot(s), s)
 
 
@@ -231,17 +247,15 @@ def post_streak_probabilities(spark, data_dir):
 
 
 def rule_book(spark, data_dir):
-    b = bars(spark, data_dir)
-    cl = D.classify_days(D.daily_ohlcv(b))
-    pivot = N.session_range_pivot(N.session_rollup(b))
+    cl, s = rollups(spark, data_dir)
+    pivot = N.session_range_pivot(s)
     return P.rule_book(P.weekday_probabilities(cl), P.session_follow_through(pivot),
                        P.post_streak_probabilities(cl))
 
 
 def forecast_contexts(spark, data_dir):
-    b = bars(spark, data_dir)
-    cl = D.classify_days(D.daily_ohlcv(b))
-    pivot = N.session_range_pivot(N.session_rollup(b))
+    cl, s = rollups(spark, data_dir)
+    pivot = N.session_range_pivot(s)
     return P.forecast(requests(spark, data_dir), P.weekday_probabilities(cl), P.session_follow_through(pivot),
                       P.post_streak_probabilities(cl), cl)
 
@@ -330,9 +344,7 @@ def executive_summary(spark, data_dir):
 
 
 def key_insights(spark, data_dir):
-    b = bars(spark, data_dir)
-    cl = D.classify_days(D.daily_ohlcv(b))
-    s = N.session_rollup(b)
+    cl, s = rollups(spark, data_dir)
     return R.key_insights(
         D.weekday_class_table(cl),
         N.dominant_session_share(N.dominant_session(s)),
@@ -354,9 +366,8 @@ def forecast_backtest(spark, data_dir):
 def next_day_class_model(spark, data_dir):
     from barstats.operators.model import next_day_class_model as fit_and_score
 
-    b = bars(spark, data_dir)
-    cl = D.classify_days(D.daily_ohlcv(b))
-    return fit_and_score(cl, N.session_range_pivot(N.session_rollup(b)))
+    cl, s = rollups(spark, data_dir)
+    return fit_and_score(cl, N.session_range_pivot(s))
 
 
 
