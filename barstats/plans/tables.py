@@ -28,7 +28,7 @@ from barstats.sources.bars import (
     read_forecast_requests,
     table_path,
 )
-from barstats.sources.store import merge_into_store, read_bar_store, scratch_dir
+from barstats.sources.store import checkpoint_dir, merge_into_store, read_bar_store, scratch_dir
 
 
 # ---- shared inputs ---------------------------------------------------------------
@@ -53,6 +53,7 @@ def shared(df: DataFrame) -> DataFrame:
     the rows to the session's ``spark.checkpoint.dir`` (shared storage on a cluster) and
     cuts the lineage, so a lost executor does not send the query back to the bars.
     """
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
