@@ -550,17 +550,42 @@ SELECT c.contract, wk.weekday, m.asia, m.europe, m.ny
 FROM (SELECT DISTINCT contract FROM bars) c CROSS JOIN wk LEFT JOIN m ON m.contract = c.contract AND m.weekday = wk.weekday
 """)
 
-WALK_FORWARD_CLASSES_SQL = _with(_DAYS, """
+_WALK = _DAYS + """
 , prior AS (
   SELECT d.contract, d.trade_date, d.day_range, count(p.day_range)::BIGINT AS n_prior,
     quantile_cont(p.day_range, 0.3333) AS q1, quantile_cont(p.day_range, 0.6667) AS q2
   FROM days d LEFT JOIN days p ON p.contract = d.contract AND p.trade_date < d.trade_date
-  GROUP BY d.contract, d.trade_date, d.day_range)
-SELECT contract, trade_date, n_prior, CASE WHEN n_prior >= 20 THEN q1 END AS t1, CASE WHEN n_prior >= 20 THEN q2 END AS t2,
-  day_range,
-  CASE WHEN n_prior < 20 THEN NULL WHEN day_range >= q2 THEN 'STRONG' WHEN day_range >= q1 THEN 'INTERMEDIATE' ELSE 'SIDEWAYS' END
-    AS day_class
-FROM prior""")
+  GROUP BY d.contract, d.trade_date, d.day_range),
+wf AS (
+  SELECT contract, trade_date, n_prior, CASE WHEN n_prior >= 20 THEN q1 END AS t1, CASE WHEN n_prior >= 20 THEN q2 END AS t2,
+    day_range,
+    CASE WHEN n_prior < 20 THEN NULL WHEN day_range >= q2 THEN 'STRONG' WHEN day_range >= q1 THEN 'INTERMEDIATE'
+         ELSE 'SIDEWAYS' END AS day_class
+  FROM prior)"""
+
+WALK_FORWARD_CLASSES_SQL = _with(_WALK, "SELECT * FROM wf")
+
+FORECAST_BACKTEST_SQL = _with(_WALK, f"""
+, w AS (
+  SELECT *, strftime(trade_date, '%A') AS weekday FROM wf
+  WHERE day_class IS NOT NULL AND strftime(trade_date, '%A') IN ('Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday')),
+sc AS (
+  SELECT d.contract, d.trade_date, d.day_class, count(p.day_class) AS n,
+    count_if(p.day_class = 'STRONG') AS s, count_if(p.day_class = 'INTERMEDIATE') AS i,
+    count_if(p.day_class = 'SIDEWAYS') AS l
+  FROM w d LEFT JOIN w p ON p.contract = d.contract AND p.weekday = d.weekday AND p.trade_date < d.trade_date
+  GROUP BY d.contract, d.trade_date, d.day_class),
+sh AS (
+  SELECT *, coalesce({_rnd('s / NULLIF(n, 0) * 100', 1)}, 0.0) AS ps, coalesce({_rnd('i / NULLIF(n, 0) * 100', 1)}, 0.0) AS pi,
+    coalesce({_rnd('l / NULLIF(n, 0) * 100', 1)}, 0.0) AS pl
+  FROM sc),
+pr AS (
+  SELECT contract, day_class,
+    CASE WHEN ps >= pi AND ps >= pl THEN 'STRONG' WHEN pi >= pl THEN 'INTERMEDIATE' ELSE 'SIDEWAYS' END AS predicted
+  FROM sh)
+SELECT contract, count(*)::BIGINT AS n_forecasts, count_if(predicted = day_class)::BIGINT AS hits,
+  count_if(predicted = day_class) / count(*) * 100 AS hit_rate
+FROM pr GROUP BY contract""")
 
 
 # Jobs and streams that return the rows of a query stated above.
@@ -647,6 +672,99 @@ UNION ALL SELECT * FROM fbars""")
 REINGEST_AFTER_STOP_SQL = MERGE_BAR_STORE_SQL
 
 
+# Forecast answers: the predictions of each request, in order, as a list of structs.
+_PATTERNS = _SESSIONS + _FOLLOW.replace("{MED}", "m.med_sel") + _STREAKS + f"""
+, wp AS (
+  SELECT contract, weekday,
+    coalesce({_rnd('strong / NULLIF(total, 0) * 100', 1)}, 0.0) AS ps,
+    coalesce({_rnd('intermediate / NULLIF(total, 0) * 100', 1)}, 0.0) AS pi,
+    coalesce({_rnd('sideways / NULLIF(total, 0) * 100', 1)}, 0.0) AS pl
+  FROM wcounts),
+lastpair AS (
+  SELECT contract, day_class AS c1, lag(day_class) OVER (PARTITION BY contract ORDER BY trade_date) AS c0,
+    row_number() OVER (PARTITION BY contract ORDER BY trade_date DESC) AS k
+  FROM classified),
+req AS (SELECT *, strftime(as_of_date, '%A') AS weekday FROM forecast_requests),
+preds AS (
+  SELECT r.context_id, 0 AS ord, 'WEEKDAY' AS kind,
+    CASE WHEN ps >= pi AND ps >= pl THEN 'STRONG' WHEN pi >= pl THEN 'INTERMEDIATE' ELSE 'SIDEWAYS' END AS prediction,
+    greatest(ps, pi, pl) AS probability,
+    CASE WHEN greatest(ps, pi, pl) >= 50 THEN 'HIGH' ELSE 'MEDIUM' END AS confidence,
+    CASE WHEN ps >= pi AND ps >= pl THEN 'LET_RUN' WHEN pi >= pl THEN NULL ELSE 'SCALP' END AS tactic
+  FROM req r JOIN wp w ON w.contract = r.contract AND w.weekday = r.weekday
+  UNION ALL
+  SELECT r.context_id, CASE f.leader WHEN 'ASIA' THEN 1 ELSE 2 END, 'PRIOR_SESSION', f.follower || '_ACTIVE',
+    {_rnd('f.hits * 100.0 / f.n', 1)},
+    CASE WHEN {_rnd('f.hits * 100.0 / f.n', 1)} >= 70 THEN 'HIGH' ELSE 'MEDIUM' END, 'PREPARE_ACTIVE_SESSION'
+  FROM req r JOIN ft f ON f.contract = r.contract AND f.n >= 4
+  WHERE (f.leader = 'ASIA' AND r.asia_range IS NOT NULL AND r.asia_range <> 0 AND r.asia_range >= f.leader_p75)
+     OR (f.leader = 'EUROPE' AND r.europe_range IS NOT NULL AND r.europe_range <> 0 AND r.europe_range >= f.leader_p75)
+  UNION ALL
+  SELECT r.context_id, 3, 'STREAK', s.outcome, s.probability, 'MEDIUM',
+    CASE s.pattern WHEN 'AFTER_2_SIDEWAYS' THEN 'EXPECT_EXPANSION' ELSE 'EXPECT_CONSOLIDATION' END
+  FROM req r JOIN lastpair l ON l.contract = r.contract AND l.k = 1
+  JOIN streakp s ON s.contract = r.contract
+   AND ((s.pattern = 'AFTER_2_SIDEWAYS' AND l.c1 = 'SIDEWAYS' AND l.c0 = 'SIDEWAYS')
+     OR (s.pattern = 'AFTER_2_STRONG' AND l.c1 = 'STRONG' AND l.c0 = 'STRONG')))"""
+
+FORECAST_CONTEXTS_SQL = _with(_PATTERNS, """
+SELECT r.context_id, r.contract, r.as_of_date, r.weekday, r.as_of_time,
+  coalesce(list({'kind': p.kind, 'prediction': p.prediction, 'probability': p.probability,
+                 'confidence': p.confidence, 'tactic': p.tactic} ORDER BY p.ord) FILTER (WHERE p.kind IS NOT NULL),
+           []) AS predictions
+FROM req r LEFT JOIN preds p USING (context_id)
+GROUP BY r.context_id, r.contract, r.as_of_date, r.weekday, r.as_of_time""")
+STREAM_FORECAST_REQUESTS_SQL = FORECAST_CONTEXTS_SQL
+
+KEY_INSIGHTS_SQL = _with(_SESSIONS, f"""
+, bw AS (
+  SELECT contract, weekday AS best_weekday, strong * 100.0 / total AS best_weekday_pct,
+    row_number() OVER (PARTITION BY contract ORDER BY strong * 1.0 / total DESC, wno) AS k
+  FROM wcounts WHERE total > 0),
+dom AS (
+  SELECT contract, session FROM (
+    SELECT *, row_number() OVER (PARTITION BY contract, trade_date ORDER BY session_range DESC,
+      CASE session WHEN 'ASIA' THEN 0 WHEN 'EUROPE' THEN 1 ELSE 2 END) AS rk
+    FROM sessions WHERE session_range IS NOT NULL) WHERE rk = 1),
+ds AS (
+  SELECT contract, session, count(*) AS n,
+    {_rnd('count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY contract)', 1)} AS pct
+  FROM dom GROUP BY contract, session),
+ts AS (
+  SELECT contract, session AS top_session, pct AS top_session_pct,
+    row_number() OVER (PARTITION BY contract ORDER BY n DESC,
+      CASE session WHEN 'ASIA' THEN 0 WHEN 'EUROPE' THEN 1 ELSE 2 END) AS k
+  FROM ds),
+present AS (SELECT DISTINCT contract, session FROM sessions),
+corr AS (
+  SELECT contract, 'ASIA-EUROPE' AS label, 0 AS o, {_rnd(_pearson('asia_range', 'europe_range'), 3)} AS r FROM piv
+  WHERE (contract, 'ASIA') IN (SELECT * FROM present) AND (contract, 'EUROPE') IN (SELECT * FROM present)
+  GROUP BY contract
+  UNION ALL
+  SELECT contract, 'EUROPE-NY', 1, {_rnd(_pearson('europe_range', 'ny_range'), 3)} FROM piv
+  WHERE (contract, 'EUROPE') IN (SELECT * FROM present) AND (contract, 'NY') IN (SELECT * FROM present)
+  GROUP BY contract
+  UNION ALL
+  SELECT contract, 'ASIA-NY', 2, {_rnd(_pearson('asia_range', 'ny_range'), 3)} FROM piv
+  WHERE (contract, 'ASIA') IN (SELECT * FROM present) AND (contract, 'NY') IN (SELECT * FROM present)
+  GROUP BY contract
+  UNION ALL
+  SELECT contract, session || '-DAY', CASE session WHEN 'ASIA' THEN 3 WHEN 'EUROPE' THEN 4 ELSE 5 END,
+    {_rnd(_pearson('session_range', 'day_range'), 3)}
+  FROM shares2 GROUP BY contract, session),
+tc AS (
+  SELECT contract, label AS top_corr, r AS top_corr_r,
+    row_number() OVER (PARTITION BY contract ORDER BY abs(r) DESC, o) AS k
+  FROM corr WHERE r IS NOT NULL)
+SELECT c.contract, bw.best_weekday, bw.best_weekday_pct, ts.top_session, ts.top_session_pct, tc.top_corr, tc.top_corr_r
+FROM (SELECT DISTINCT contract FROM classified) c
+LEFT JOIN bw ON bw.contract = c.contract AND bw.k = 1
+LEFT JOIN ts ON ts.contract = c.contract AND ts.k = 1
+LEFT JOIN tc ON tc.contract = c.contract AND tc.k = 1""")
+
+
+
+
 def all_sql() -> dict[str, str]:
     """Every statement above, keyed by the query it states."""
     out = {}
