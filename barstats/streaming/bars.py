@@ -35,7 +35,7 @@ from barstats.operators.daily import DAY_COLUMNS, ohlcv_aggregates, with_change
 from barstats.operators.enrich import enrich_bars
 from barstats.operators.quality import link_days, value_profile, verdicts
 from barstats.operators.sessions import SESSION_COLUMNS
-from barstats.schemas import RAW_BARS
+from barstats.schemas import ACCEPTANCE, RAW_BARS
 from barstats.settings import DEFAULT, Settings
 from barstats.streaming.changelog import batch_writer, latest
 
@@ -98,8 +98,42 @@ def start_sessions(stream: DataFrame, out: str, checkpoint: str, available_now:
 
 def start_value_checks(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                        settings: Settings = DEFAULT):
-    """Fused per-contract value checks (nulls, bounds, volume, high/low, containment)."""
-    return _start(value_profile(stream, settings), out, checkpoint, available_now)
+    """Fused per-contract value checks (nulls, bounds, volume, high/low, containment).
+
+    Each batch also writes, to ``<out>_verdicts``, the verdict of every contract whose
+    verdict changed in that batch: update mode hands over each touched contract's whole
+    current state, so its verdict is known without reading the others.
+    """
+    write = batch_writer(out)
+    verdict_log = f"{out.rstrip('/')}_verdicts"
+    timing_out = f"{out.rstrip('/').rsplit('/', 1)[0]}/timing"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        write(batch, batch_id)
+        v = verdicts(batch, _timing(spark, timing_out, settings), settings)
+        before = latest(spark, verdict_log, ACCEPTANCE, ["contract"], before=batch_id).select(
+            "contract", F.col("accepted").alias("was_accepted"), F.col("errors").alias("had_errors")
+        )
+        changed = v.join(before, "contract", "left").where(
+            F.col("was_accepted").isNull() | (F.col("was_accepted") != F.col("accepted"))
+            | (F.col("had_errors") != F.col("errors"))
+        ).select(*ACCEPTANCE.fieldNames())
+        changed.write.mode("overwrite").parquet(f"{verdict_log}/batch_id={batch_id}")
+        batch.unpersist()
+
+    w = value_profile(stream, settings).writeStream.outputMode("update").foreachBatch(handle)
+    w = w.option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()
+
+
+def verdict_changes(spark: SparkSession, out: str) -> DataFrame:
+    """Every verdict change emitted so far, with the batch that emitted it."""
+    return spark.read.schema(StructType(list(ACCEPTANCE.fields) + [StructField("batch_id", LongType())])).parquet(
+        f"{out.rstrip('/')}/values_verdicts"
+    )
 
 
 def _timing_update(gap_minutes: float):
@@ -159,11 +193,8 @@ def start_bar_streams(spark: SparkSession, landing: str, out: str, checkpoint: s
     ]
 
 
-def current_verdicts(spark: SparkSession, out: str, settings: Settings = DEFAULT) -> DataFrame:
-    values = spark.read.parquet(f"{out}/values")
-    profile = latest(spark, f"{out}/values", StructType([f for f in values.schema.fields if f.name != "batch_id"]),
-                     ["contract"])
-    days = latest(spark, f"{out}/timing", DAY_TIMING, ["contract", "src_date"])
+def _timing(spark: SparkSession, timing_out: str, settings: Settings) -> DataFrame:
+    days = latest(spark, timing_out, DAY_TIMING, ["contract", "src_date"])
     epoch = F.lit(EPOCH).cast("timestamp_ntz")
     days = days.select(
         "contract", "src_date",
@@ -171,7 +202,14 @@ def current_verdicts(spark: SparkSession, out: str, settings: Settings = DEFAULT
         F.timestamp_add("MICROSECOND", F.col("last_us"), epoch).alias("last_ts"),
         "dup_rows", "dup_times", "gaps", "max_gap",
     )
-    return verdicts(profile, link_days(days, settings), settings)
+    return link_days(days, settings)
+
+
+def current_verdicts(spark: SparkSession, out: str, settings: Settings = DEFAULT) -> DataFrame:
+    values = spark.read.parquet(f"{out}/values")
+    profile = latest(spark, f"{out}/values", StructType([f for f in values.schema.fields if f.name != "batch_id"]),
+                     ["contract"])
+    return verdicts(profile, _timing(spark, f"{out}/timing", settings), settings)
 
 
 def _accepted(spark: SparkSession, out: str, settings: Settings) -> DataFrame:

@@ -22,8 +22,13 @@ def batch_writer(path: str):
     return write
 
 
-def latest(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The latest row of every key in a changelog folder (an empty table if none yet)."""
+def latest(spark: SparkSession, path: str, schema: StructType, keys: list[str],
+           before: int | None = None) -> DataFrame:
+    """The latest row of every key in a changelog folder (an empty table if none yet).
+
+    ``before`` limits the read to batches with a smaller id, so a batch being replayed
+    never sees its own earlier attempt.
+    """
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
     try:
         df = spark.read.schema(full).parquet(path)
@@ -31,6 +36,8 @@ def latest(spark: SparkSession, path: str, schema: StructType, keys: list[str])
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
     values = [c for c in schema.fieldNames() if c not in keys]
     agg = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return agg.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

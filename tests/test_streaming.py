@@ -53,3 +53,5 @@ def test_a_late_error_withdraws_a_contract(spark, scratch):
         q.awaitTermination()
     assert SB.current_days(spark, out).count() == 0
     assert SB.current_verdicts(spark, out).first().errors == ["VOLUME"]
+    changes = [(r.accepted, r.errors) for r in SB.verdict_changes(spark, out).orderBy("batch_id").collect()]
+    assert changes == [(True, []), (False, ["VOLUME"])]
