@@ -114,3 +114,19 @@ def corrupt_lines(parsed: DataFrame) -> DataFrame:
         .agg(F.count_if("corrupt").alias("n_corrupt"))
         .where(F.col("n_corrupt") > 0)
     )
+
+
+def union_contracts(frames: dict) -> DataFrame:
+    """Gather separately loaded bar tables under their contract names into one table.
+
+    ``frames`` maps a contract name to a DataFrame of bars without a ``contract`` column
+    (or with one, which the name replaces).
+    """
+    out = None
+    for name, df in frames.items():
+        named = df.drop("contract").withColumn("contract", F.lit(name))
+        named = named.select("contract", *[c for c in named.columns if c != "contract"])
+        out = named if out is None else out.unionByName(named)
+    if out is None:
+        raise ValueError("no contracts to gather")
+    return out

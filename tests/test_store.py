@@ -94,3 +94,14 @@ def test_csv_export_round_trip(spark, sf_small, scratch):
     back = spark.read.option("header", True).schema(
         "trade_date date, day_class string, day_range double, contract string").csv(f"{scratch}/csv")
     assert same(cl, back)
+
+
+def test_union_contracts_names_each_table(spark, sf_small):
+    from barstats.sources.bars import union_contracts
+
+    raw = tables.raw_bars(spark, sf_small)
+    names = [r.contract for r in raw.select("contract").distinct().collect()]
+    parts = {n: raw.where(F.col("contract") == n).drop("contract") for n in names}
+    gathered = union_contracts(parts)
+    assert gathered.columns == raw.columns
+    assert same(raw, gathered)
