@@ -28,7 +28,6 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
 )
 
 from barstats.operators.daily import DAY_COLUMNS, ohlcv_aggregates, with_change
