@@ -1,39 +1,45 @@
-"""Plan checks: no Python in the batch plans, filters and columns reach the scan."""
+"""Plan checks: no Python in the batch plans, pruning and pushdown reach the scan,
+every window is partitioned."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from barstats.plans import tables
 from barstats.sources.store import read_bar_store, write_bar_store
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+BATCH_QUERIES = ["daily_ohlcv", "classify_days", "session_ohlcv", "contract_acceptance", "check_gaps", "rule_book",
+                 "forecast_contexts", "ingest_bar_files", "walk_forward_classes", "all_pairs_correlation",
+                 "monthly_evolution", "key_insights", "class_streaks", "weekday_session_matrix"]
 
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["daily_ohlcv", "classify_days", "session_ohlcv", "contract_acceptance",
-                                  "rule_book", "forecast_contexts", "ingest_bar_files", "walk_forward_classes",
-                                  "all_pairs_correlation", "monthly_evolution", "key_insights"])
-def test_no_python_in_plan(spark, sf_small, name):
+@pytest.mark.parametrize("name", BATCH_QUERIES)
+def test_no_python_and_no_single_partition(spark, sf_small, name):
     text = plan_text(getattr(tables, name)(spark, sf_small))
     assert not any(node in text for node in PYTHON_NODES)
+    # A window or sort without a partition key would gather all rows into one task.
+    assert "SinglePartition" not in text
 
 
 def test_scan_reads_only_needed_columns(spark, sf_small):
     text = plan_text(tables.check_volume(spark, sf_small))
-    assert "ReadSchema: struct<contract:string,volume:bigint>" in text or "volume" in text
-    formatted = tables.check_volume(spark, sf_small)._jdf.queryExecution().simpleString()
-    assert "ts_local" not in formatted.split("ReadSchema")[-1]
+    assert re.findall(r"ReadSchema: [^\n]*", text) == ["ReadSchema: struct<contract:string,volume:bigint>"]
 
 
-def test_store_prunes_contract_partitions(spark, sf_small, scratch):
+def test_store_prunes_partitions_and_pushes_time_filters(spark, sf_small, scratch):
     store = f"{scratch}/store"
     write_bar_store(tables.bars(spark, sf_small), store)
     one = read_bar_store(spark, store).select("contract").first()[0]
-    df = read_bar_store(spark, store, [one])
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(contract" in text and "contract IN" in text or one in text
-    assert {r.contract for r in df.select("contract").distinct().collect()} == {one}
+    pruned = read_bar_store(spark, store, [one])
+    assert re.search(r"PartitionFilters: \[isnotnull\(contract#\d+\), \(contract#\d+ = " + re.escape(one),
+                     plan_text(pruned))
+    assert {r.contract for r in pruned.select("contract").distinct().collect()} == {one}
+    late = read_bar_store(spark, store).where("ts_local >= '2025-01-05'")
+    assert "GreaterThanOrEqual(ts_local," in plan_text(late)
