@@ -6,6 +6,7 @@ whole-stage code generation and no row ever enters a Python worker.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -43,16 +44,34 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     )
 
 
-def first_value(value: str | Column, *order: str | Column) -> Column:
+# Bar order as one 64-bit number: whole seconds since 2000-01-01 in the high bits, the
+# line number in the low 32 bits. Exact for second-precision times from 1932 to 2068 and
+# line numbers below 2^32; outside that the product overflows, which ANSI mode reports as
+# an error instead of a wrong order.
+ORDER_EPOCH = datetime.datetime(2000, 1, 1)
+LINE_BITS = 2**32
+
+
+def bar_order(ts: str | Column = "ts_local", line_no: str | Column = "line_no") -> Column:
+    """Sort key of a bar in its file: source time first, then line number.
+
+    A fixed-width key keeps ``min_by``/``max_by`` in a hash aggregate; a struct key would
+    make Spark sort every partition before aggregating.
+    """
+    seconds = F.timestamp_diff("SECOND", F.lit(ORDER_EPOCH).cast("timestamp_ntz"), col(ts))
+    return seconds * F.lit(LINE_BITS) + col(line_no)
+
+
+def first_value(value: str | Column, order: Column) -> Column:
     """The value of the first row with a non-null value, rows ordered by ``order``."""
     v = col(value)
-    return F.min_by(v, F.when(v.isNotNull(), F.struct(*[col(o) for o in order])))
+    return F.min_by(v, F.when(v.isNotNull(), order))
 
 
-def last_value(value: str | Column, *order: str | Column) -> Column:
+def last_value(value: str | Column, order: Column) -> Column:
     """The value of the last row with a non-null value, rows ordered by ``order``."""
     v = col(value)
-    return F.max_by(v, F.when(v.isNotNull(), F.struct(*[col(o) for o in order])))
+    return F.max_by(v, F.when(v.isNotNull(), order))
 
 
 def direction(change: str | Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barstats.functions.expr import (
+    bar_order,
     direction,
     first_value,
     last_value,
@@ -31,10 +32,10 @@ CLASSIFIED_COLUMNS = DAY_COLUMNS + ["day_class", "is_outlier"]
 def ohlcv_aggregates() -> list:
     """Aggregates shared by the day and session roll-ups; bars are ordered by (ts_local, line_no)."""
     return [
-        first_value("open", "ts_local", "line_no").alias("open"),
+        first_value("open", bar_order()).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        last_value("close", "ts_local", "line_no").alias("close"),
+        last_value("close", bar_order()).alias("close"),
         F.sum("volume").cast("bigint").alias("volume"),
         F.sum("bar_range").alias("bar_range_sum"),
         F.count(F.lit(1)).alias("n_bars"),

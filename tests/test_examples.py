@@ -271,3 +271,15 @@ def test_degenerate_inputs(spark):
     b = day_rows(spark, [1, 2], start=dt.date(2025, 2, 3), contract="B")
     pairs = spark.createDataFrame([(1, "A", "B")], "pair_id bigint, contract_a string, contract_b string")
     assert C.contract_correlation(D.classify_days(a.unionByName(b)), pairs).count() == 0
+
+
+def test_first_and_last_follow_source_order(spark):
+    # Made-up file: a repeated time with different values, and a late row re-sent at the end.
+    raw = bars_df(spark, [
+        ("X", 1, dt.datetime(2025, 1, 6, 12, 0), 20001.0, 20010.0, 19990.0, 20002.0, 1),
+        ("X", 2, dt.datetime(2025, 1, 6, 12, 0), 20003.0, 20010.0, 19990.0, 20004.0, 1),
+        ("X", 3, dt.datetime(2025, 1, 6, 12, 5), 20005.0, 20010.0, 19990.0, None, 1),
+        ("X", 4, dt.datetime(2025, 1, 6, 11, 55), 20007.0, 20010.0, 19990.0, 20008.0, 1),
+    ])
+    day = D.daily_ohlcv(enrich_bars(raw)).first()
+    assert (day.open, day.close, day.n_bars) == (20007.0, 20004.0, 4)
