@@ -765,6 +765,22 @@ LEFT JOIN tc ON tc.contract = c.contract AND tc.k = 1""")
 
 
 
+CLASS_TRANSITIONS_SQL = _with(_CLASSIFIED, """
+, t AS (
+  SELECT contract, day_class AS to_class, lag(day_class) OVER (PARTITION BY contract ORDER BY trade_date) AS from_class
+  FROM classified),
+k AS (SELECT * FROM (VALUES ('STRONG'), ('INTERMEDIATE'), ('SIDEWAYS')) v(c)),
+grid AS (SELECT c.contract, a.c AS from_class, b.c AS to_class
+         FROM (SELECT DISTINCT contract FROM classified) c CROSS JOIN k a CROSS JOIN k b),
+n AS (
+  SELECT g.contract, g.from_class, g.to_class, count(t.to_class)::BIGINT AS n_days
+  FROM grid g LEFT JOIN t ON t.contract = g.contract AND t.from_class = g.from_class AND t.to_class = g.to_class
+  GROUP BY g.contract, g.from_class, g.to_class)
+SELECT contract, from_class, to_class, n_days,
+  n_days / NULLIF(sum(n_days) OVER (PARTITION BY contract, from_class), 0) * 100 AS pct
+FROM n""")
+
+
 def all_sql() -> dict[str, str]:
     """Every statement above, keyed by the query it states."""
     out = {}

@@ -247,6 +247,10 @@ def post_streak_probabilities(spark, data_dir):
     return P.post_streak_probabilities(classified(spark, data_dir))
 
 
+def class_transitions(spark, data_dir):
+    return P.class_transitions(classified(spark, data_dir))
+
+
 def rule_book(spark, data_dir):
     cl, s = rollups(spark, data_dir)
     pivot = N.session_range_pivot(s)

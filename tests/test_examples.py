@@ -283,3 +283,12 @@ def test_first_and_last_follow_source_order(spark):
     ])
     day = D.daily_ohlcv(enrich_bars(raw)).first()
     assert (day.open, day.close, day.n_bars) == (20007.0, 20004.0, 4)
+
+
+def test_class_transitions(spark):
+    cl = classified_from(spark, "LLSLLSLLSLLISSSSL")
+    got = {(r.from_class, r.to_class): (r.n_days, r.pct) for r in P.class_transitions(cl).collect()}
+    assert len(got) == 9
+    assert got[("SIDEWAYS", "SIDEWAYS")] == (4, 50.0) and got[("SIDEWAYS", "STRONG")] == (3, 37.5)
+    assert got[("INTERMEDIATE", "STRONG")] == (1, 100.0) and got[("INTERMEDIATE", "SIDEWAYS")] == (0, 0.0)
+    assert sum(n for n, _ in got.values()) == 16

@@ -55,3 +55,21 @@ def test_a_late_error_withdraws_a_contract(spark, scratch):
     assert SB.current_verdicts(spark, out).first().errors == ["VOLUME"]
     changes = [(r.accepted, r.errors) for r in SB.verdict_changes(spark, out).orderBy("batch_id").collect()]
     assert changes == [(True, []), (False, ["VOLUME"])]
+
+
+def test_file_stream_replaces_a_redelivered_file(spark, scratch):
+    from barstats.sources.store import read_bar_store
+    from barstats.streaming import files as SF
+    from tests.conftest import lines_df
+    from tests.test_examples import DAY_ACROSS_SESSIONS
+
+    landing, store, findings, ck = (f"{scratch}/{n}" for n in ("landing", "store", "findings", "ck"))
+    lines_df(spark, {"A.txt": DAY_ACROSS_SESSIONS, "B.txt": ["bad line"]}).coalesce(1).write.mode("append").parquet(
+        landing)
+    SF.start_file_ingest(SF.read_line_stream(spark, landing), store, findings, ck).awaitTermination()
+    assert read_bar_store(spark, store).count() == 8
+    lines_df(spark, {"A.txt": DAY_ACROSS_SESSIONS[:3]}).coalesce(1).write.mode("append").parquet(landing)
+    SF.start_file_ingest(SF.read_line_stream(spark, landing), store, findings, ck).awaitTermination()
+    assert sorted(r.line_no for r in read_bar_store(spark, store).collect()) == [1, 2, 3]
+    verdicts = {r.contract: r.accepted for r in SF.current_file_verdicts(spark, findings).collect()}
+    assert verdicts == {"A": True, "B": False}
