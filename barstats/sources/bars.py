@@ -5,7 +5,7 @@ Every reader declares its schema; nothing is inferred from the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barstats.schemas import BAR_LINES, CONTRACT_PAIRS, FORECAST_REQUESTS, RAW_BARS
@@ -50,19 +50,34 @@ def read_contract_pairs(spark: SparkSession, path: str) -> DataFrame:
 def read_export_files(spark: SparkSession, paths) -> DataFrame:
     """Export text files as (file_name, line_no, line), numbering lines from 1.
 
-    Line numbers need a file's lines in order, so each file is read whole by one task
-    (``wholetext``); export files hold one contract each. A missing path raises.
+    Files are read split by split like any text source, so one very large file is spread
+    over many tasks. A line belongs to the split where it starts; within a split lines keep
+    their order (``monotonically_increasing_id`` grows with the read position inside a
+    task), so a line's number is its rank in its split plus the lines of the file's earlier
+    splits, taken from a small table with one row per split. Only ``\n`` ends a line; a
+    carriage return stays on the line, where parsing trims it. A missing path raises.
     ``_metadata.file_name`` is percent-encoded, so it is decoded with any literal ``+``
     protected first, since names hold spaces and dots.
     """
-    df = spark.read.text(paths, wholetext=True)
+    df = spark.read.text(paths, lineSep="\n")
     name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
-    lines = df.select(name.alias("file_name"), F.split("value", "\n").alias("parts")).select(
-        "file_name", F.posexplode("parts").alias("pos", "line"), F.size("parts").alias("n")
+    rows = df.select(
+        name.alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.col("value").alias("line"),
+    )
+    split = Window.partitionBy("path", "block")
+    ranked = rows.withColumn("first_pos", F.min("pos").over(split))
+    blocks = ranked.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("path", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    out = ranked.join(offsets, ["path", "block"])
+    return out.select(
+        "file_name", (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).cast("bigint").alias("line_no"),
+        "line",
     )
-    # A final line end leaves one empty trailing piece, which is not a line.
-    lines = lines.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def contract_of_file(file_name: F.Column) -> F.Column:

@@ -105,3 +105,27 @@ def test_union_contracts_names_each_table(spark, sf_small):
     gathered = union_contracts(parts)
     assert gathered.columns == raw.columns
     assert same(raw, gathered)
+
+
+def test_large_text_file_is_split_and_numbered_exactly(spark, scratch):
+    folder = f"{scratch}/big"
+    os.makedirs(folder)
+    # Made-up export lines, enough to span many small splits.
+    lines = [f"20250106 {h:02d}{m:02d}00;20000;20001;19999;20000;{i}" for i, (h, m) in
+             enumerate((h, m) for h in range(24) for m in range(60))]
+    with open(os.path.join(folder, "BIG.txt"), "w", newline="") as fh:
+        fh.write("\r\n".join(lines) + "\r\n")
+    with open(os.path.join(folder, "SMALL.txt"), "w", newline="") as fh:
+        fh.write("\n".join(lines[:5]))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+        rows = read_export_files(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    big = sorted((r.line_no, r.line) for r in rows if r.file_name == "BIG.txt")
+    assert [n for n, _ in big] == list(range(1, len(lines) + 1))
+    assert [line.rstrip("\r") for _, line in big] == lines
+    small = sorted((r.line_no, r.line) for r in rows if r.file_name == "SMALL.txt")
+    assert small == [(i + 1, line) for i, line in enumerate(lines[:5])]
