@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barstats.functions.expr import pct
-from barstats.settings import DEFAULT, Settings
+from barstats.settings import DEFAULT, SESSION_NAMES, Settings
 
 
 def monthly_stats(classified: DataFrame) -> DataFrame:
@@ -125,3 +125,23 @@ def monthly_evolution(months: DataFrame, trend: DataFrame, settings: Settings =
         .otherwise("LOW")
         .alias("strong_band"),
     )
+
+
+def monthly_session_shares(sessions: DataFrame) -> DataFrame:
+    """Per contract and month, each session's share of the month's total bar range.
+
+    Read from the session roll-up: the sum of bar ranges of one session over the month, as
+    a percentage of the sum over all sessions. Null when the month's total is zero or
+    unknown. Shows whether activity moves between sessions over time.
+    """
+    m = sessions.withColumn("month_start", F.trunc("trade_date", "month"))
+    agg = m.groupBy("contract", "month_start").agg(
+        F.sum("bar_range_sum").alias("total"),
+        *[F.sum(F.when(F.col("session") == s, F.col("bar_range_sum"))).alias(s) for s in SESSION_NAMES],
+    )
+    total = F.when(F.col("total") != 0, F.col("total"))
+    return agg.select(
+        "contract", "month_start",
+        *[F.coalesce(pct(s, total), F.when(total.isNotNull(), F.lit(0.0))).alias(f"{s.lower()}_share")
+          for s in SESSION_NAMES],
+    )

@@ -781,6 +781,19 @@ SELECT contract, from_class, to_class, n_days,
 FROM n""")
 
 
+MONTHLY_SESSION_SHARES_SQL = _with(_SESSIONS, """
+, m AS (
+  SELECT contract, date_trunc('month', trade_date)::DATE AS month_start, sum(bar_range_sum) AS total,
+    sum(bar_range_sum) FILTER (WHERE session = 'ASIA') AS a, sum(bar_range_sum) FILTER (WHERE session = 'EUROPE') AS e,
+    sum(bar_range_sum) FILTER (WHERE session = 'NY') AS n
+  FROM sessions GROUP BY contract, date_trunc('month', trade_date))
+SELECT contract, month_start,
+  CASE WHEN total <> 0 THEN coalesce(a / total * 100, 0.0) END AS asia_share,
+  CASE WHEN total <> 0 THEN coalesce(e / total * 100, 0.0) END AS europe_share,
+  CASE WHEN total <> 0 THEN coalesce(n / total * 100, 0.0) END AS ny_share
+FROM m""")
+
+
 def all_sql() -> dict[str, str]:
     """Every statement above, keyed by the query it states."""
     out = {}

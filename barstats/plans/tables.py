@@ -292,6 +292,10 @@ def monthly_evolution(spark, data_dir):
     return M.monthly_evolution(m, M.monthly_trend(m))
 
 
+def monthly_session_shares(spark, data_dir):
+    return M.monthly_session_shares(sessions_full(spark, data_dir))
+
+
 # ---- contracts ---------------------------------------------------------------------
 
 def contract_metrics(spark, data_dir):

@@ -292,3 +292,10 @@ def test_class_transitions(spark):
     assert got[("SIDEWAYS", "SIDEWAYS")] == (4, 50.0) and got[("SIDEWAYS", "STRONG")] == (3, 37.5)
     assert got[("INTERMEDIATE", "STRONG")] == (1, 100.0) and got[("INTERMEDIATE", "SIDEWAYS")] == (0, 0.0)
     assert sum(n for n, _ in got.values()) == 16
+
+
+def test_monthly_session_shares(spark):
+    bars = enrich_bars(raw_from(spark, {"F1.txt": DAY_ACROSS_SESSIONS}))
+    got = M.monthly_session_shares(N.session_rollup(bars)).first()
+    assert (got.asia_share, got.europe_share, got.ny_share) == pytest.approx((93 / 233 * 100, 85 / 233 * 100,
+                                                                               55 / 233 * 100))
