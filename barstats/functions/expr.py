@@ -7,7 +7,7 @@ whole-stage code generation and no row ever enters a Python worker.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -106,14 +106,6 @@ def session_of(ts: str | Column, windows: Sequence[tuple[str, str, str]], fallba
     return F.lit(fallback) if out is None else out.otherwise(F.lit(fallback))
 
 
-def when_chain(cases: Iterable[tuple[Column, str | None]], default: str | None) -> Column:
-    """``CASE WHEN c1 THEN v1 ... ELSE default END`` from a list of (condition, label)."""
-    out = None
-    for cond, label in cases:
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out.otherwise(F.lit(default))
-
-
 def ordinal(c: str | Column, values: Sequence[str]) -> Column:
     """Position of a label in a fixed list (0-based), for explicit tie-break orders."""
     expr = None
