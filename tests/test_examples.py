@@ -48,7 +48,7 @@ def raw_from(spark, files):
 
 
 def day_rows(spark, ranges, start=dt.date(2025, 1, 6), contract="X", weekdays_only=True):
-    """Day rows with given ranges on consecutive weekdays (or calendar days)."""
+    """Made-up day rows with given ranges on consecutive weekdays (or calendar days)."""
     rows, d = [], start
     for r in ranges:
         while weekdays_only and d.weekday() >= 5:
@@ -126,6 +126,7 @@ def test_classes_outliers_streaks(spark):
 
 
 def classified_from(spark, letters: str):
+    """Made-up classified days from a string of class letters, one day each."""
     names = {"S": "STRONG", "I": "INTERMEDIATE", "L": "SIDEWAYS"}
     rows = [("X", dt.date(2025, 1, 1) + dt.timedelta(days=i), names[c]) for i, c in enumerate(letters)]
     return spark.createDataFrame(rows, "contract string, trade_date date, day_class string")
@@ -148,6 +149,7 @@ def test_after_a_streak(spark):
                                                  (28, 21.25, 7, 57.1)])
 @pytest.mark.parametrize("descending", [False, True])
 def test_follow_through(spark, n, p75, cases, prob, descending):
+    # Made-up session ranges: ASIA 1..N, EUROPE rising or falling.
     rows = [("X", dt.date(2025, 1, 1) + dt.timedelta(days=i), float(i + 1), float(n - i if descending else i + 1), None)
             for i in range(n)]
     pivot = spark.createDataFrame(rows, "contract string, trade_date date, asia_range double, europe_range double, "
@@ -160,6 +162,7 @@ def test_follow_through(spark, n, p75, cases, prob, descending):
 
 
 def test_months(spark):
+    # Made-up monthly statistics.
     rows = [("X", dt.date(2025, m, 1), mean, f"m{m}", 2025, 5, 1, 20.0, 10.0, 0) for m, mean in
             zip(range(1, 6), [100.0, 300.0, 300.0, 300.0, 200.0])]
     months = spark.createDataFrame(rows, "contract string, month_start date, range_mean double, month_name string, "
@@ -238,7 +241,7 @@ def test_degenerate_inputs(spark):
     flat = D.classify_days(day_rows(spark, [50] * 6))
     assert {r.day_class for r in flat.collect()} == {"STRONG"} and flat.where("is_outlier").count() == 0
     assert R.range_histogram(flat).count() == 1
-    # One-bar day: null volatility; first open null: next non-null open is used.
+    # Made-up bars. One-bar day: null volatility; first open null: next non-null open is used.
     raw = bars_df(spark, [
         ("X", 1, dt.datetime(2025, 1, 6, 12), None, 20010.0, 19990.0, 20000.0, 1),
         ("X", 2, dt.datetime(2025, 1, 6, 13), 20001.0, 20010.0, 19990.0, 20002.0, 1),
@@ -255,7 +258,7 @@ def test_degenerate_inputs(spark):
     assert (fri.total, fri.strong_pct) == (0, None)
     pfri = P.weekday_probabilities(week).where("weekday = 'Friday'").first()
     assert (pfri.prob_strong, pfri.prob_intermediate, pfri.prob_sideways) == (0.0, 0.0, 0.0)
-    # No NY bars: no correlation row with NY and zero NY activity.
+    # Made-up bars with no NY session: no correlation row with NY and zero NY activity.
     asia_only = enrich_bars(bars_df(spark, [
         ("X", i, dt.datetime(2025, 1, 6 + i, 22), 20000.0, 20000.0 + i, 19990.0, 20000.0, 1) for i in range(1, 4)]))
     s = N.session_rollup(asia_only)

@@ -37,6 +37,7 @@ def test_bar_streams_match_batch_after_restart(spark, sf_small, scratch):
 
 
 def test_a_late_error_withdraws_a_contract(spark, scratch):
+    # A made-up bar, then the same bar again with a negative volume.
     good = spark.createDataFrame(
         [("X", 1, "2025-01-06 10:00:00", 20000.0, 20001.0, 19999.0, 20000.0, 5)],
         "contract string, line_no bigint, ts string, open double, high double, low double, close double, volume bigint",
