@@ -372,6 +372,10 @@ def forecast_backtest(spark, data_dir):
     return W.forecast_backtest(W.walk_forward_classes(days(spark, data_dir)))
 
 
+def rule_book_backtest(spark, data_dir):
+    return W.rule_book_backtest(W.walk_forward_classes(days(spark, data_dir)))
+
+
 def next_day_class_model(spark, data_dir):
     from barstats.operators.model import next_day_class_model as fit_and_score
 

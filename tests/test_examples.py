@@ -302,3 +302,46 @@ def test_monthly_session_shares(spark):
     got = M.monthly_session_shares(N.session_rollup(bars)).first()
     assert (got.asia_share, got.europe_share, got.ny_share) == pytest.approx((93 / 233 * 100, 85 / 233 * 100,
                                                                                55 / 233 * 100))
+
+
+def test_rule_book_backtest_matches_brute_force(spark):
+    import random
+
+    from barstats.operators.walkforward import rule_book_backtest
+
+    # Made-up walk-forward classes on calendar days, some days unclassified.
+    rng = random.Random(7)
+    start = dt.date(2025, 1, 6)
+    rows = []
+    for i in range(160):
+        d = start + dt.timedelta(days=i)
+        cls = None if rng.random() < 0.1 else rng.choice(["STRONG", "STRONG", "INTERMEDIATE", "SIDEWAYS", "SIDEWAYS"])
+        rows.append(("X", d, cls))
+    walk = spark.createDataFrame(rows, "contract string, trade_date date, day_class string")
+    got = {(r.kind, r.prediction): (r.n_fired, r.hits) for r in rule_book_backtest(walk).collect()}
+
+    def r1(x):
+        return round(x * 10) / 10 if abs(x * 10 - round(x * 10)) != 0.5 else float(int(x * 10 // 2 * 2)) / 10
+
+    days = [(d, c) for _, d, c in rows if c is not None]
+    want: dict = {}
+    for i, (d, c) in enumerate(days):
+        earlier = [e for e in days[:i]]
+        name = d.strftime("%A")
+        if name not in ("Saturday", "Sunday"):
+            same = [ec for ed, ec in earlier if ed.strftime("%A") == name]
+            n = len(same)
+            s_share = r1(100.0 * same.count("STRONG") / n) if n else 0.0
+            l_share = r1(100.0 * same.count("SIDEWAYS") / n) if n else 0.0
+            pred = "STRONG" if s_share >= 45 else "SIDEWAYS" if l_share >= 45 else None
+            if pred:
+                f, h = want.get(("WEEKDAY", pred), (0, 0))
+                want[("WEEKDAY", pred)] = (f + 1, h + (pred == c))
+        for prior, outcome in (("SIDEWAYS", "STRONG"), ("STRONG", "SIDEWAYS")):
+            if i >= 2 and days[i - 1][1] == prior and days[i - 2][1] == prior:
+                occ = [days[j][1] for j in range(2, i) if days[j - 1][1] == prior and days[j - 2][1] == prior]
+                if len(occ) >= 4 and r1(100.0 * occ.count(outcome) / len(occ)) >= 50:
+                    f, h = want.get(("STREAK", outcome), (0, 0))
+                    want[("STREAK", outcome)] = (f + 1, h + (outcome == c))
+    assert {k for k, _ in want} == {"WEEKDAY", "STREAK"}
+    assert got == want
