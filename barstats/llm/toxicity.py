@@ -47,7 +47,8 @@ FOLD = (
 STEMS = range(4, 8)
 SAMPLE = 20_000
 MOST_TERMS = 3_000
-MIN_TEXTS = 3
+#: Fewer toxic texts than this can share a random word by chance.
+MIN_TEXTS = 5
 MIN_PURITY = 0.95
 #: The score at which a text counts as toxic.
 THRESHOLD = 0.7
@@ -136,7 +137,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> L
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     candidates = counts.filter(F.col("toxic") >= MIN_TEXTS).filter(
         rate >= MIN_PURITY * (rate + F.col("clean") / F.lit(max(1, n_clean)))).orderBy(
-        F.desc(F.col("toxic") - F.col("clean")), F.length("term"), "term").limit(MOST_TERMS).collect()
+        F.desc(F.col("toxic") - F.col("clean")), F.desc(F.length("term")), "term").limit(MOST_TERMS).collect()
     odds = {r["term"]: log((r["toxic"] + 0.5) / (n_toxic + 1)) - log((r["clean"] + 0.5) / (n_clean + 1)) for r in candidates}
     weights = {f" {word} ": odds.get(f" {word} ", 1.0) for word in INSULTS} | {
         term: odds[term] for term in explaining(texts, list(odds))}
@@ -162,7 +163,7 @@ def explaining(texts: DataFrame, terms: list[str]) -> list[str]:
     chosen = []
     while True:
         counts = Counter(i for found in open_texts for i in found)
-        # Of equally frequent terms the first candidate: the purest and shortest.
+        # Of equally frequent terms the first candidate: the purest and most specific.
         best = max(counts, key=lambda i: (counts[i], -i), default=None)
         if best is None or counts[best] < MIN_TEXTS:
             return chosen
