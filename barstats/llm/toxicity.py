@@ -139,7 +139,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> L
         rate >= MIN_PURITY * (rate + F.col("clean") / F.lit(max(1, n_clean)))).orderBy(
         F.desc(F.col("toxic") - F.col("clean")), F.desc(F.length("term")), "term").limit(MOST_TERMS).collect()
     odds = {r["term"]: log((r["toxic"] + 0.5) / (n_toxic + 1)) - log((r["clean"] + 0.5) / (n_clean + 1)) for r in candidates}
-    weights = {f" {word} ": odds.get(f" {word} ", 1.0) for word in INSULTS} | {
+    # An insult that no labelled text holds weighs as much as the clearest term.
+    clearest = max(odds.values(), default=1.0)
+    weights = {f" {word} ": odds.get(f" {word} ", clearest) for word in INSULTS} | {
         term: odds[term] for term in explaining(texts, list(odds))}
     lexicon = Lexicon(weights)
     found = texts.select(lexicon.density(texts["text"]), F.col("label").cast("double")).collect()
