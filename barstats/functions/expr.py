@@ -6,7 +6,6 @@ whole-stage code generation and no row ever enters a Python worker.
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -44,21 +43,20 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     )
 
 
-# Bar order as one 64-bit number: whole seconds since 2000-01-01 in the high bits, the
-# line number in the low 32 bits. Exact for second-precision times from 1932 to 2068 and
-# line numbers below 2^32; outside that the product overflows, which ANSI mode reports as
-# an error instead of a wrong order.
-ORDER_EPOCH = datetime.datetime(2000, 1, 1)
-LINE_BITS = 2**32
+# Bar order as one 64-bit number: whole seconds from the trade date's midnight in the high
+# bits, the line number in the low 40 bits. A bar's source time is within a day of its trade
+# date, so any year fits.
+LINE_BITS = 2**40
 
 
-def bar_order(ts: str | Column = "ts_local", line_no: str | Column = "line_no") -> Column:
-    """Sort key of a bar in its file: source time first, then line number.
+def bar_order(ts: str | Column = "ts_local", line_no: str | Column = "line_no",
+              day: str | Column = "trade_date") -> Column:
+    """Sort key of a bar among those of its trade date: source time first, then line number.
 
     A fixed-width key keeps ``min_by``/``max_by`` in a hash aggregate; a struct key would
     make Spark sort every partition before aggregating.
     """
-    seconds = F.timestamp_diff("SECOND", F.lit(ORDER_EPOCH).cast("timestamp_ntz"), col(ts))
+    seconds = F.timestamp_diff("SECOND", col(day).cast("timestamp_ntz"), col(ts))
     return seconds * F.lit(LINE_BITS) + col(line_no)
 
 

@@ -2,14 +2,10 @@
 
 Each example is a contract's day d with a next trading day; its label is that next day's
 class. Features use day d only (ranges, change, volatility, class, session ranges) plus
-the next day's weekday, scaled by the contract's average range up to day d so contracts
-at different price levels share one model. Per contract, the last 20 % of examples by date
-(at least one) are held out; one multinomial logistic regression is fit on every
-contract's other examples with Spark ML and predicts the held-out ones.
-
-The model is kept only if, on a time-ordered validation slice of the training examples,
-it does at least as well as always answering the most frequent training class; otherwise
-that majority class is the answer. Both choices use training examples only.
+the next day's weekday; ranges are scaled by the day's open, so that contracts at different
+price levels share one model. Per contract, the last 20 % of examples by date (at least one)
+are held out; one multinomial logistic regression is fit on every contract's other examples
+with Spark ML and predicts the held-out ones.
 """
 
 from __future__ import annotations
@@ -35,9 +31,9 @@ def _class_name(idx: F.Column) -> F.Column:
 def next_day_examples(classified: DataFrame, pivot: DataFrame) -> DataFrame:
     """One example per contract day that has a next day, with features and label."""
     w = Window.partitionBy("contract").orderBy("trade_date")
-    past = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = classified.join(pivot, ["contract", "trade_date"], "left")
-    scale = F.avg("day_range").over(past)
+    # One day's values only, so that an example never depends on earlier history.
+    scale = F.abs("open") / 100
 
     def scaled(c: str) -> F.Column:
         return F.coalesce(F.try_divide(F.col(c), scale), F.lit(0.0))
@@ -79,24 +75,6 @@ def next_day_class_model(classified: DataFrame, pivot: DataFrame, holdout: float
     train = ex.where(~F.col("held_out")).drop("held_out")
     test = ex.where(F.col("held_out"))
 
-    # Choose between the model and the majority class on a later slice of the training data.
-    inner = _split(train, holdout)
-    fit_part, check_part = inner.where(~F.col("held_out")), inner.where(F.col("held_out"))
-    assembler, probe = _fit(fit_part, features)
-    checked = probe.transform(assembler.transform(check_part))
-    majority_of_fit = fit_part.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-    stats = checked.agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("model"),
-        F.avg((F.col("label") == F.lit(majority_of_fit["label"] if majority_of_fit else 0.0)).cast("double")).alias(
-            "majority"
-        ),
-    ).first()
-    use_model = stats is None or stats["model"] is None or stats["model"] >= stats["majority"]
-
-    if use_model:
-        assembler, model = _fit(train, features)
-        pred = model.transform(assembler.transform(test)).select("contract", "trade_date", "actual", "prediction")
-    else:
-        top = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-        pred = test.select("contract", "trade_date", "actual", F.lit(top["label"]).alias("prediction"))
+    assembler, model = _fit(train, features)
+    pred = model.transform(assembler.transform(test)).select("contract", "trade_date", "actual", "prediction")
     return pred.select("contract", "trade_date", "actual", _class_name(F.col("prediction").cast("int")).alias("predicted"))

@@ -197,6 +197,33 @@ def check_gaps(timing: DataFrame) -> DataFrame:
     return timing.where(F.col("n_gaps") > 0).select("contract", "n_gaps", "max_gap_minutes")
 
 
+def findings(profile: DataFrame, timing: DataFrame, settings: Settings = DEFAULT,
+             corrupt: DataFrame | None = None) -> DataFrame:
+    """A row per contract, failed check and column, with its count and offending value.
+
+    A contract is accepted exactly when none of its rows is an ERROR. ``corrupt`` counts the
+    unreadable lines of text files as (contract, n_corrupt).
+    """
+    def found(check: str, column: str, severity: str, n, observed=None) -> F.Column:
+        value = F.lit(None) if observed is None else F.col(observed)
+        return F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), F.lit(severity).alias("severity"),
+                        F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("n_rows"), value.cast("double").alias("observed"))
+
+    rows = [found("NULL_TIME", "ts_local", "ERROR", "nulls_ts_local"), found("VOLUME", "volume", "ERROR", "neg_volume", "min_volume")]
+    rows += [found("PRICE_MIN", c, "ERROR", f"below_{c}", f"min_{c}") for c in PRICES]
+    rows += [found("PRICE_MAX", c, "ERROR", f"above_{c}", f"max_{c}") for c in PRICES]
+    if settings.check_high_low:
+        rows.append(found("HIGH_LOW", "high", "ERROR", "high_below_low"))
+    if settings.check_containment:
+        rows += [found("CONTAINMENT", c, "ERROR", f"{c}_outside") for c in ("open", "close")]
+    rows += [found("NULLS", c, "WARNING", f"nulls_{c}") for c in PRICES + ("volume",)]
+    rows += [found("DUPLICATES", "ts_local", "WARNING", "dup_rows"), found("GAPS", "ts_local", "WARNING", "n_gaps", "max_gap_minutes")]
+    out = profile.join(timing, "contract", "left").select("contract", F.inline(F.array(*rows))).where(F.col("n_rows") > 0)
+    if corrupt is None:
+        return out
+    return out.unionByName(corrupt.select("contract", F.inline(F.array(found("CORRUPT", "line", "ERROR", "n_corrupt")))))
+
+
 def verdicts(profile: DataFrame, timing: DataFrame, settings: Settings = DEFAULT,
              extra_errors: DataFrame | None = None) -> DataFrame:
     """One verdict per contract: sorted failing error and warning checks, and acceptance.

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from barstats.operators.common import keep_contracts
 from barstats.operators.enrich import enrich_bars
-from barstats.operators.quality import time_profile, value_profile, verdicts
+from barstats.operators.quality import findings, time_profile, value_profile, verdicts
 from barstats.settings import DEFAULT, Settings
 from barstats.sources.bars import corrupt_lines, parse_bar_lines
 from barstats.sources.export import export_csv
-from barstats.sources.store import write_bar_store
+from barstats.sources.store import read_bar_store, write_bar_store
 from barstats.operators.quality import dataset_summary
 
 
@@ -25,14 +25,16 @@ from barstats.operators.quality import dataset_summary
 class Ingested:
     verdicts: DataFrame
     bars: DataFrame
+    findings: DataFrame
 
 
 def accept_and_enrich(raw: DataFrame, settings: Settings = DEFAULT,
                       extra_errors: DataFrame | None = None) -> Ingested:
     """Verdicts per contract and the enriched bars of accepted contracts (repeats kept)."""
-    v = verdicts(value_profile(raw, settings), time_profile(raw, settings), settings, extra_errors)
+    profile, timing = value_profile(raw, settings), time_profile(raw, settings)
+    v = verdicts(profile, timing, settings, extra_errors)
     accepted = keep_contracts(raw, v.where(F.col("accepted")))
-    return Ingested(verdicts=v, bars=enrich_bars(accepted, settings))
+    return Ingested(v, enrich_bars(accepted, settings), findings(profile, timing, settings))
 
 
 def accepted_bars(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -47,25 +49,30 @@ def ingest_history(raw: DataFrame, settings: Settings = DEFAULT) -> Ingested:
 def ingest_lines(lines: DataFrame, settings: Settings = DEFAULT) -> Ingested:
     """Raw export lines: parse, then validate; a corrupt line is one more error."""
     parsed = parse_bar_lines(lines)
-    corrupt = corrupt_lines(parsed).select("contract", F.lit("CORRUPT_LINES").alias("check"))
+    n_corrupt = corrupt_lines(parsed)
+    corrupt = n_corrupt.select("contract", F.lit("CORRUPT_LINES").alias("check"))
     good = parsed.where(~F.col("corrupt")).drop("corrupt")
     # Contracts whose every line is corrupt still need a verdict row.
-    v = verdicts(value_profile(good, settings), time_profile(good, settings), settings, corrupt)
+    profile, timing = value_profile(good, settings), time_profile(good, settings)
+    v = verdicts(profile, timing, settings, corrupt)
     missing = corrupt.join(v, "contract", "left_anti").select(
         "contract", F.lit(False).alias("accepted"), F.array(F.lit("CORRUPT_LINES")).alias("errors"),
         F.array().cast("array<string>").alias("warnings"), F.lit(0).cast("bigint").alias("n_rows"),
     )
     v = v.unionByName(missing)
     accepted = keep_contracts(good, v.where(F.col("accepted")))
-    return Ingested(verdicts=v, bars=enrich_bars(accepted, settings))
+    return Ingested(v, enrich_bars(accepted, settings), findings(profile, timing, settings, n_corrupt))
 
 
 def store_ingested(ing: Ingested, store: str | None = None, findings: str | None = None,
                    summary: str | None = None) -> None:
-    """Write accepted bars (replacing those contracts), verdicts and the per-contract summary."""
+    """Write accepted bars (replacing those contracts), every finding and the per-contract summary."""
+    bars = ing.bars
     if store is not None:
-        write_bar_store(ing.bars, store)
+        write_bar_store(bars, store)
+        stored = read_bar_store(bars.sparkSession, store)
+        bars = keep_contracts(stored, ing.verdicts.where(F.col("accepted")))
     if findings is not None:
-        ing.verdicts.write.mode("overwrite").parquet(findings)
+        ing.findings.write.mode("overwrite").parquet(findings)
     if summary is not None:
-        export_csv(dataset_summary(ing.bars), summary, per_contract=False)
+        export_csv(dataset_summary(bars), summary, per_contract=False)

@@ -2,13 +2,14 @@
 
 ``data_dir`` holds the input tables as Parquet (``bar_history``, ``bar_files``,
 ``forecast_requests``, ``contract_pairs``). Each function reads what it needs and returns a
-lazy DataFrame; nothing is collected. Queries over bars start from the accepted, enriched
+DataFrame; building one may already run jobs that validate contracts or write tables. Queries over bars start from the accepted, enriched
 bars of ``bar_history``; rejected contracts appear only in the validation queries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barstats.operators import contracts as C
 from barstats.operators import daily as D
@@ -19,7 +20,7 @@ from barstats.operators import reports as R
 from barstats.operators import sessions as N
 from barstats.operators import walkforward as W
 from barstats.plans import jobs as J
-from barstats.plans.ingest import accepted_bars, ingest_history, ingest_lines, store_ingested
+from barstats.plans.ingest import Ingested, accepted_bars, ingest_history, ingest_lines, store_ingested
 from barstats.sources.bars import (
     parse_bar_lines,
     read_bar_history,
@@ -58,7 +59,7 @@ def shared(df: DataFrame) -> DataFrame:
 
 
 def rollups(spark: SparkSession, data_dir: str):
-    """Classified days and the session roll-up from one pass over the accepted bars."""
+    """Classified days and the session roll-up, each computed once from the accepted bars."""
     b = bars(spark, data_dir)
     return shared(D.classify_days(D.daily_ohlcv(b))), shared(N.session_rollup(b))
 
@@ -86,11 +87,32 @@ def parse_bar_files(spark, data_dir):
 
 
 def ingest_bar_history(spark, data_dir):
-    return ingest_history(raw_bars(spark, data_dir)).bars
+    """Store the accepted bars, with findings and summaries beside them; the store's rows."""
+    return _stored(ingest_history(raw_bars(spark, data_dir)))
 
 
 def ingest_bar_files(spark, data_dir):
-    return ingest_lines(read_bar_lines(spark, table_path(data_dir, "bar_files"))).bars
+    """As ``ingest_bar_history``, for raw export lines."""
+    return _stored(ingest_lines(read_bar_lines(spark, table_path(data_dir, "bar_files"))))
+
+
+def _stored(ing: Ingested) -> DataFrame:
+    spark = ing.bars.sparkSession
+    root = scratch_dir(spark, "ingest")
+    store_ingested(ing, f"{root}/bars", f"{root}/findings", f"{root}/summary")
+    return read_bar_store(spark, f"{root}/bars")
+
+
+def validation_findings(spark, data_dir):
+    """Why contracts of both bar tables were rejected or warned about; also written as a table."""
+    found = [
+        ing.findings.select(F.lit(source).alias("source"), "*")
+        for source, ing in (("bar_history", ingest_history(raw_bars(spark, data_dir))),
+                            ("bar_files", ingest_lines(read_bar_lines(spark, table_path(data_dir, "bar_files")))))
+    ]
+    path = scratch_dir(spark, "findings")
+    found[0].unionByName(found[1]).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def enrich_bars(spark, data_dir):

@@ -91,7 +91,7 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     A line drops a leading byte-order mark and surrounding white space; a line then empty
     has no row. Otherwise it must have exactly six ``;``-separated fields: a calendar-valid
     ``yyyyMMdd HHmmss`` time, four decimal prices written with a point and an integer
-    volume; fields are trimmed and an empty numeric field is null. Anything else, a header
+    volume that fits a bigint; fields are trimmed and an empty numeric field is null. Anything else, a header
     included, is corrupt and gets null values. Values are not range-checked here.
 
     The shape is checked by one regular expression over the whole line, and the values are
@@ -108,10 +108,12 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     ts = F.try_make_timestamp_ntz(
         *[F.substring(t, pos, n).try_cast("int") for pos, n in ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2))]
     )
-    d = d.select("contract", "line_no", "shape_ok", F.when(F.col("shape_ok"), ts).alias("ts"), *[
+    # Spark takes second 60 for the next minute; no clock shows it.
+    timed = F.col("shape_ok") & (F.substring(t, 14, 2) < "60")
+    d = d.select("contract", "line_no", "shape_ok", F.when(timed, ts).alias("ts"), *[
         F.nullif(field[i], F.lit("")).alias(f"v{i}") for i in range(1, 6)
     ])
-    ok = F.col("shape_ok") & F.col("ts").isNotNull()
+    ok = F.col("shape_ok") & F.col("ts").isNotNull() & (F.col("v5").isNull() | F.col("v5").try_cast("bigint").isNotNull())
     return d.select(
         "contract", "line_no",
         F.when(ok, F.col("ts")).alias("ts_local"),

@@ -229,14 +229,27 @@ def test_dirty_line_forms(spark):
     lines = ["﻿20250106 020000;20000;20010;19995;20005;10\r", "   20250106 020500;20000.5;20010;19995;20005;7  ",
              "20250106 021000;;20010;19995;20005;", "", "Date;Open;High;Low;Close;Volume",
              "20250106 021500;20000,5;20010;19995;20005;1", "2025-01-06 02:20:00;20000;20010;19995;20005;1",
-             "20250230 010000;20000;20010;19995;20005;1", "20250106 022500;20000;20010;19995;20005;1;9"]
+             "20250230 010000;20000;20010;19995;20005;1", "20250106 022500;20000;20010;19995;20005;1;9",
+             "20250106 101060;20000;20010;19995;20005;1", "20250106 023000;20000;20010;19995;20005;99999999999999999999"]
     rows = parse_bar_lines(lines_df(spark, {"D.txt": lines})).orderBy("line_no").collect()
-    assert [r.line_no for r in rows] == [1, 2, 3, 5, 6, 7, 8, 9]
-    assert [r.corrupt for r in rows] == [False, False, False, True, True, True, True, True]
+    assert [r.line_no for r in rows] == [1, 2, 3, 5, 6, 7, 8, 9, 10, 11]
+    assert [r.corrupt for r in rows] == [False] * 3 + [True] * 7
     assert rows[1].open == 20000.5 and rows[2].open is None and rows[2].volume is None
     assert all(r.open is None and r.ts_local is None for r in rows[3:])
 
 
+def test_far_off_years_leave_other_contracts_alone(spark):
+    # Made-up bars: one contract holds a bar in year 1 and one in 2070.
+    good = [("A", i, dt.datetime(2025, 1, 6, 12, i), 20000.0 + i, 20010.0, 19990.0, 20001.0 + i, 1) for i in (1, 2)]
+    far = [("B", i, dt.datetime(year, 6, 1, 12), 20000.0, 20010.0, 19990.0, 20001.0, 1) for i, year in ((1, 1), (2, 2070))]
+    for rollup in (D.daily_ohlcv, N.session_ohlcv):
+        alone = rollup(enrich_bars(bars_df(spark, good))).collect()
+        both = rollup(enrich_bars(bars_df(spark, good + far)))
+        assert both.where("contract = 'A'").collect() == alone
+        assert both.where("contract = 'B'").count() == 2
+        assert "SortAggregate" not in both._jdf.queryExecution().toString()
+
+
 def test_degenerate_inputs(spark):
     flat = D.classify_days(day_rows(spark, [50] * 6))
     assert {r.day_class for r in flat.collect()} == {"STRONG"} and flat.where("is_outlier").count() == 0

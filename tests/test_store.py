@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from barstats.plans import tables
-from barstats.plans.ingest import ingest_history, ingest_lines
+from barstats.plans.ingest import ingest_history, ingest_lines, store_ingested
 from barstats.schemas import BAR_COLUMNS
 from barstats.sources.bars import parse_bar_lines, read_export_files
 from barstats.sources.export import export_csv
@@ -53,15 +53,16 @@ def test_merge_replaces_delivered_contracts_and_is_idempotent(spark, scratch):
 def test_resumed_ingestion_matches_one_clean_run(spark, sf_small, scratch):
     accepted = ingest_history(tables.raw_bars(spark, sf_small)).bars
     clean, resumed = f"{scratch}/clean", f"{scratch}/resumed"
-    ingest_in_batches(spark, accepted, clean, 4)
-    assert ingest_in_batches(spark, accepted, resumed, 4, max_batches=1) == 1
+    ingest_in_batches(spark, accepted, clean, "first", 4)
+    assert ingest_in_batches(spark, accepted, resumed, "first", 4, max_batches=1) == 1
     done = {r.contract for r in completed_batches(spark, resumed).collect() if r.contract is not None}
     rest = accepted.where(~F.col("contract").isin(list(done)))
     if rest.count():
         # A torn write: part of an unfinished contract, not recorded as complete.
         write_bar_store(rest.where(F.col("line_no") % 3 == 0), resumed)
-    ingest_in_batches(spark, accepted, resumed, 4)
-    assert ingest_in_batches(spark, accepted, resumed, 4) == 0
+    # The restart asks for another number of batches and still loses nothing.
+    ingest_in_batches(spark, accepted, resumed, "first", 7)
+    assert ingest_in_batches(spark, accepted, resumed, "first", 4) == 0
     assert same(read_bar_store(spark, clean), read_bar_store(spark, resumed))
     assert not [n for n in os.listdir(resumed) if n.startswith(".spark-staging")]
 
@@ -129,3 +130,25 @@ def test_large_text_file_is_split_and_numbered_exactly(spark, scratch):
     assert [line.rstrip("\r") for _, line in big] == lines
     small = sorted((r.line_no, r.line) for r in rows if r.file_name == "SMALL.txt")
     assert small == [(i + 1, line) for i, line in enumerate(lines[:5])]
+
+
+def test_second_delivery_arrives_beside_the_first(spark, scratch):
+    store = f"{scratch}/store"
+    for delivery, name in (("monday", "A.txt"), ("tuesday/late", "B.txt")):
+        ingest_in_batches(spark, ingest_lines(lines_df(spark, {name: DAY_ACROSS_SESSIONS})).bars, store, delivery)
+    assert {r.contract: r["count"] for r in read_bar_store(spark, store).groupBy("contract").count().collect()} == {"A": 8, "B": 8}
+
+
+def test_ingestion_writes_store_findings_and_summary(spark, scratch):
+    ing = ingest_lines(lines_df(spark, {"A.txt": DAY_ACROSS_SESSIONS, "B.txt": FAULTY, "C.txt": ["header", "x;y"]}))
+    store_ingested(ing, f"{scratch}/store", f"{scratch}/findings", f"{scratch}/summary")
+    assert read_bar_store(spark, f"{scratch}/store").select("contract").distinct().collect() == [("A",)]
+    found = {(r.contract, r.check_name, r.column_name): (r.severity, r.n_rows, r.observed)
+             for r in spark.read.parquet(f"{scratch}/findings").collect()}
+    assert found[("C", "CORRUPT", "line")] == ("ERROR", 2, None)
+    assert found[("B", "PRICE_MIN", "low")] == ("ERROR", 1, 999.0)
+    assert found[("B", "PRICE_MAX", "high")] == ("ERROR", 1, 50001.0)
+    assert found[("B", "VOLUME", "volume")] == ("ERROR", 1, -1.0)
+    assert found[("B", "DUPLICATES", "ts_local")] == ("WARNING", 2, None)
+    assert not [k for k, v in found.items() if k[0] == "A" and v[0] == "ERROR"]
+    assert spark.read.option("header", True).csv(f"{scratch}/summary").count() == 1
