@@ -56,9 +56,13 @@ def with_change(df: DataFrame, range_name: str) -> DataFrame:
 
 def daily_ohlcv(bars: DataFrame) -> DataFrame:
     """One row per contract and New York trade date; volatility is the std of closes."""
-    days = bars.groupBy("contract", "trade_date").agg(
+    return finished_days(bars.groupBy("contract", "trade_date").agg(
         *ohlcv_aggregates(), F.stddev_samp("close").alias("volatility")
-    )
+    ))
+
+
+def finished_days(days: DataFrame) -> DataFrame:
+    """Day rows with their range, change and weekday."""
     days = with_change(days, "day_range").withColumn("weekday", weekday_name("trade_date"))
     return days.select(*DAY_COLUMNS)
 

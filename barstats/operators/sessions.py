@@ -23,10 +23,22 @@ PAIRS = (("ASIA", "EUROPE"), ("EUROPE", "NY"), ("ASIA", "NY"))
 
 def session_rollup(bars: DataFrame) -> DataFrame:
     """Session roll-up that also keeps ``n_ranges``, the count of non-null bar ranges."""
-    s = bars.groupBy("contract", "trade_date", "session").agg(
+    return finished_sessions(bars.groupBy("contract", "trade_date", "session").agg(
         *ohlcv_aggregates(), F.count("bar_range").alias("n_ranges")
-    )
-    return with_change(s, "session_range").select(*SESSION_COLUMNS, "n_ranges")
+    ))
+
+
+def finished_sessions(sessions: DataFrame) -> DataFrame:
+    """Session rows with their range and change."""
+    return with_change(sessions, "session_range").select(*SESSION_COLUMNS, "n_ranges")
+
+
+def days_and_sessions(bars: DataFrame) -> DataFrame:
+    """Both roll-ups from one pass over the bars; ``whole_day`` is 1 on day rows, else 0."""
+    day = [F.col("contract"), F.col("trade_date")]
+    return bars.groupingSets([day, [*day, F.col("session")]], *day, F.col("session")).agg(
+        F.grouping("session").alias("whole_day"), *ohlcv_aggregates(),
+        F.stddev_samp("close").alias("volatility"), F.count("bar_range").alias("n_ranges"))
 
 
 def session_ohlcv(bars: DataFrame) -> DataFrame:

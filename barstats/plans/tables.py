@@ -59,9 +59,10 @@ def shared(df: DataFrame) -> DataFrame:
 
 
 def rollups(spark: SparkSession, data_dir: str):
-    """Classified days and the session roll-up, each computed once from the accepted bars."""
-    b = bars(spark, data_dir)
-    return shared(D.classify_days(D.daily_ohlcv(b))), shared(N.session_rollup(b))
+    """Classified days and the session roll-up from one pass over the accepted bars."""
+    both = shared(N.days_and_sessions(bars(spark, data_dir)))
+    return (D.classify_days(D.finished_days(both.where("whole_day = 1"))),
+            N.finished_sessions(both.where("whole_day = 0")))
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,11 +171,11 @@ def daily_ohlcv(spark, data_dir):
 
 
 def metric_thresholds(spark, data_dir):
-    return D.metric_thresholds(days(spark, data_dir))
+    return D.metric_thresholds(shared(days(spark, data_dir)))
 
 
 def approx_metric_thresholds(spark, data_dir):
-    return D.approx_metric_thresholds(days(spark, data_dir))
+    return D.approx_metric_thresholds(shared(days(spark, data_dir)))
 
 
 def classify_days(spark, data_dir):
@@ -248,7 +249,7 @@ def session_open_gaps(spark, data_dir):
 
 
 def session_regression(spark, data_dir):
-    return N.session_regression(N.session_range_pivot(sessions_full(spark, data_dir)))
+    return N.session_regression(N.session_range_pivot(shared(sessions_full(spark, data_dir))))
 
 
 # ---- patterns, rules, forecasts ----------------------------------------------------
@@ -258,15 +259,15 @@ def weekday_probabilities(spark, data_dir):
 
 
 def session_follow_through(spark, data_dir):
-    return P.session_follow_through(N.session_range_pivot(sessions_full(spark, data_dir)))
+    return P.session_follow_through(N.session_range_pivot(shared(sessions_full(spark, data_dir))))
 
 
 def session_follow_through_all_days(spark, data_dir):
-    return P.session_follow_through(N.session_range_pivot(sessions_full(spark, data_dir)), baseline="all_days")
+    return P.session_follow_through(N.session_range_pivot(shared(sessions_full(spark, data_dir))), baseline="all_days")
 
 
 def post_streak_probabilities(spark, data_dir):
-    return P.post_streak_probabilities(classified(spark, data_dir))
+    return P.post_streak_probabilities(shared(classified(spark, data_dir)))
 
 
 def class_transitions(spark, data_dir):
@@ -310,7 +311,7 @@ def monthly_variability(spark, data_dir):
 
 
 def monthly_evolution(spark, data_dir):
-    m = M.monthly_stats(classified(spark, data_dir))
+    m = M.monthly_stats(shared(classified(spark, data_dir)))
     return M.monthly_evolution(m, M.monthly_trend(m))
 
 
@@ -329,15 +330,15 @@ def contract_session_activity(spark, data_dir):
 
 
 def contract_ratios(spark, data_dir):
-    return C.contract_ratios(C.contract_metrics(classified(spark, data_dir)), pairs(spark, data_dir))
+    return C.contract_ratios(C.contract_metrics(shared(classified(spark, data_dir))), pairs(spark, data_dir))
 
 
 def contract_correlation(spark, data_dir):
-    return C.contract_correlation(classified(spark, data_dir), pairs(spark, data_dir))
+    return C.contract_correlation(shared(classified(spark, data_dir)), pairs(spark, data_dir))
 
 
 def contract_overlay(spark, data_dir):
-    return C.contract_overlay(classified(spark, data_dir), pairs(spark, data_dir))
+    return C.contract_overlay(shared(classified(spark, data_dir)), pairs(spark, data_dir))
 
 
 def contract_picks(spark, data_dir):
@@ -345,7 +346,7 @@ def contract_picks(spark, data_dir):
 
 
 def all_pairs_correlation(spark, data_dir):
-    return C.all_pairs_correlation(classified(spark, data_dir))
+    return C.all_pairs_correlation(shared(classified(spark, data_dir)))
 
 
 # ---- report tables -----------------------------------------------------------------
@@ -367,7 +368,7 @@ def class_timeline(spark, data_dir):
 
 
 def weekday_class_counts(spark, data_dir):
-    return R.weekday_class_counts(classified(spark, data_dir))
+    return R.weekday_class_counts(shared(classified(spark, data_dir)))
 
 
 def executive_summary(spark, data_dir):
