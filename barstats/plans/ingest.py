@@ -17,7 +17,7 @@ from barstats.operators.quality import findings, time_profile, value_profile, ve
 from barstats.settings import DEFAULT, Settings
 from barstats.sources.bars import corrupt_lines, parse_bar_lines
 from barstats.sources.export import export_csv
-from barstats.sources.store import read_bar_store, write_bar_store
+from barstats.sources.store import checkpoint_dir, read_bar_store, write_bar_store
 from barstats.operators.quality import dataset_summary
 
 
@@ -28,10 +28,23 @@ class Ingested:
     findings: DataFrame
 
 
+def profiles(raw: DataFrame, settings: Settings, to_store: bool) -> tuple[DataFrame, DataFrame]:
+    """The value and time profiles of each contract, one row each.
+
+    ``to_store`` computes them once, for callers that store the findings besides the bars;
+    others need only part of them, and leave the rest to be pruned.
+    """
+    found = value_profile(raw, settings), time_profile(raw, settings)
+    if not to_store:
+        return found
+    checkpoint_dir(raw.sparkSession)
+    return found[0].checkpoint(), found[1].checkpoint()
+
+
 def accept_and_enrich(raw: DataFrame, settings: Settings = DEFAULT,
-                      extra_errors: DataFrame | None = None) -> Ingested:
+                      extra_errors: DataFrame | None = None, to_store: bool = False) -> Ingested:
     """Verdicts per contract and the enriched bars of accepted contracts (repeats kept)."""
-    profile, timing = value_profile(raw, settings), time_profile(raw, settings)
+    profile, timing = profiles(raw, settings, to_store)
     v = verdicts(profile, timing, settings, extra_errors)
     accepted = keep_contracts(raw, v.where(F.col("accepted")))
     return Ingested(v, enrich_bars(accepted, settings), findings(profile, timing, settings))
@@ -41,19 +54,19 @@ def accepted_bars(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return accept_and_enrich(raw, settings).bars
 
 
-def ingest_history(raw: DataFrame, settings: Settings = DEFAULT) -> Ingested:
+def ingest_history(raw: DataFrame, settings: Settings = DEFAULT, to_store: bool = False) -> Ingested:
     """Typed bars: every contract is validated; errors reject it, warnings pass."""
-    return accept_and_enrich(raw, settings)
+    return accept_and_enrich(raw, settings, to_store=to_store)
 
 
-def ingest_lines(lines: DataFrame, settings: Settings = DEFAULT) -> Ingested:
+def ingest_lines(lines: DataFrame, settings: Settings = DEFAULT, to_store: bool = False) -> Ingested:
     """Raw export lines: parse, then validate; a corrupt line is one more error."""
     parsed = parse_bar_lines(lines)
     n_corrupt = corrupt_lines(parsed)
     corrupt = n_corrupt.select("contract", F.lit("CORRUPT_LINES").alias("check"))
     good = parsed.where(~F.col("corrupt")).drop("corrupt")
     # Contracts whose every line is corrupt still need a verdict row.
-    profile, timing = value_profile(good, settings), time_profile(good, settings)
+    profile, timing = profiles(good, settings, to_store)
     v = verdicts(profile, timing, settings, corrupt)
     missing = corrupt.join(v, "contract", "left_anti").select(
         "contract", F.lit(False).alias("accepted"), F.array(F.lit("CORRUPT_LINES")).alias("errors"),

@@ -89,12 +89,12 @@ def parse_bar_files(spark, data_dir):
 
 def ingest_bar_history(spark, data_dir):
     """Store the accepted bars, with findings and summaries beside them; the store's rows."""
-    return _stored(ingest_history(raw_bars(spark, data_dir)))
+    return _stored(ingest_history(raw_bars(spark, data_dir), to_store=True))
 
 
 def ingest_bar_files(spark, data_dir):
     """As ``ingest_bar_history``, for raw export lines."""
-    return _stored(ingest_lines(read_bar_lines(spark, table_path(data_dir, "bar_files"))))
+    return _stored(ingest_lines(read_bar_lines(spark, table_path(data_dir, "bar_files")), to_store=True))
 
 
 def _stored(ing: Ingested) -> DataFrame:
