@@ -61,28 +61,27 @@ def without_lines(text: Column, starts: Column) -> Column:
     return texts_cut(text, starts)
 
 
-def without_repeats(docs: DataFrame, min_words: int = 3) -> DataFrame:
+def without_repeats(docs: DataFrame, min_words: int = 3, removed: str = "removed") -> DataFrame:
     """``docs`` with every line removed from ``text`` that repeats an earlier one.
 
-    The earliest line is the one in the smallest doc_id (null last), there the first. Column
-    ``removed`` lists the removed lines as (start, length, first_doc_id), with offsets in
+    The earliest line is the one in the smallest doc_id (null last), there the first. A column
+    named by ``removed`` lists the removed lines as (start, length, first_doc_id), with offsets in
     characters of the text as it was; it is null where nothing was removed. Lines with fewer
     than ``min_words`` words, such as headings, stay. Rows equal in doc_id and text count as
     one document, so all of them keep their first lines. Null and empty texts stay as they
-    are, and so do all other columns; one named ``removed`` is replaced.
+    are, and so do all other columns, unless one has the name of the new one: it is replaced.
     """
-    keyed = docs.select(
-        F.struct(*(docs[c] for c in docs.columns if c != "removed")).alias("row"),
-        docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"),
-        F.xxhash64(docs["text"]).alias("version"))
+    keyed = docs.drop(removed).select(
+        F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"),
+        F.xxhash64("text").alias("version"))
     lines = saved(document_lines(keyed.select("doc_id", "version", "text"), min_words), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start", "version")
     repeated = lines.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
     later = lines.join(repeated.drop("n"), ["high", "low"]).filter(place != F.col("first"))
-    removed = later.groupBy("doc_id", "version").agg(
-        F.sort_array(F.collect_set(F.struct("start", "length", F.col("first.doc_id").alias("first_doc_id")))).alias("removed"))
+    spans = later.groupBy("doc_id", "version").agg(
+        F.sort_array(F.collect_set(F.struct("start", "length", F.col("first.doc_id").alias("first_doc_id")))).alias("spans"))
     found = keyed.alias("d").join(
-        removed.alias("r"), F.expr("d.doc_id <=> r.doc_id and d.version = r.version"), "left")
-    return found.select("d.row", "d.text", "r.removed").select(
-        *(without_lines(F.col("text"), F.col("removed.start")).alias(c) if c == "text" else F.col("row")[c].alias(c)
-          for c in docs.columns if c != "removed"), "removed")
+        spans.alias("r"), F.expr("d.doc_id <=> r.doc_id and d.version = r.version"), "left")
+    text = without_lines(F.col("d.text"), F.col("r.spans.start"))
+    return found.select(F.col("d.row").withField("text", text).alias("row"), F.col("r.spans").alias(removed)).select(
+        "row.*", f"`{removed}`")

@@ -30,16 +30,20 @@ def harmless_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest doc_id.
 
-    Rows without a doc_id stay; rows that share one count as one document.
+    Rows without a doc_id stay. Rows that share one count as one document, which stays if any of
+    its texts stands for a group, so that no text is lost to a copy beside it.
     """
     groups = simhash.near_duplicates(docs, max_bits=2, shingle_words=3)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy")).filter("copy")
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier one already has."""
-    cut = repeated_lines.without_repeats(docs)
-    return cut.select(*(F.length("text").cast(cut.schema[c].dataType).alias(c) if c == "n_chars" else c for c in docs.columns))
+    """Documents without the lines that an earlier one already has; ``n_chars`` follows the text."""
+    cut = repeated_lines.without_repeats(docs, removed="removed lines").drop("removed lines")
+    if "n_chars" not in cut.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(cut.schema["n_chars"].dataType))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
