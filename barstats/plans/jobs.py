@@ -105,7 +105,7 @@ def analyze_months(classified: DataFrame, out: str, settings: Settings = DEFAULT
         },
         out,
     )
-    export_csv(ranking, f"{out}/months_csv")
+    export_csv(ranking.repartition("contract"), f"{out}/months_csv", contract_column=True)
     return JobOutput(ranking, {"monthly_stats": months, "monthly_trend": trend, **tables})
 
 

@@ -409,42 +409,44 @@ def next_day_class_model(spark, data_dir):
 
 # ---- whole jobs over a bar store -----------------------------------------------------
 
-def _history_store(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
-    """Ingest ``bar_history`` into a new store under ``work`` and read it back."""
+# Each takes an optional list of contracts to analyse; without one, all accepted ones are.
+
+def _history_store(spark: SparkSession, data_dir: str, work: str, contracts: list[str] | None) -> DataFrame:
+    """Ingest ``bar_history`` into a new store under ``work`` and read the contracts asked for."""
     ing = ingest_history(raw_bars(spark, data_dir))
     store_ingested(ing, store=f"{work}/store", findings=f"{work}/findings")
-    return read_bar_store(spark, f"{work}/store")
+    return read_bar_store(spark, f"{work}/store", contracts)
 
 
-def analyze_days(spark, data_dir):
+def analyze_days(spark, data_dir, contracts=None):
     work = scratch_dir(spark, "analyze-days")
-    return J.analyze_days(_history_store(spark, data_dir, work), f"{work}/out").main
+    return J.analyze_days(_history_store(spark, data_dir, work, contracts), f"{work}/out").main
 
 
-def analyze_sessions(spark, data_dir):
+def analyze_sessions(spark, data_dir, contracts=None):
     work = scratch_dir(spark, "analyze-sessions")
-    b = _history_store(spark, data_dir, work)
+    b = _history_store(spark, data_dir, work, contracts)
     days = J.analyze_days(b, f"{work}/days")
     return J.analyze_sessions(b, f"{work}/out", days.main).main
 
 
-def analyze_patterns(spark, data_dir):
+def analyze_patterns(spark, data_dir, contracts=None):
     work = scratch_dir(spark, "analyze-patterns")
-    b = _history_store(spark, data_dir, work)
+    b = _history_store(spark, data_dir, work, contracts)
     days = J.analyze_days(b, f"{work}/days")
     ses = J.analyze_sessions(b, f"{work}/sessions", days.main)
     return J.analyze_patterns(days.main, ses.tables["sessions_full"], f"{work}/out").main
 
 
-def analyze_months(spark, data_dir):
+def analyze_months(spark, data_dir, contracts=None):
     work = scratch_dir(spark, "analyze-months")
-    days = J.analyze_days(_history_store(spark, data_dir, work), f"{work}/days")
+    days = J.analyze_days(_history_store(spark, data_dir, work, contracts), f"{work}/days")
     return J.analyze_months(days.main, f"{work}/out").main
 
 
-def compare_contracts(spark, data_dir):
+def compare_contracts(spark, data_dir, contracts=None):
     work = scratch_dir(spark, "compare-contracts")
-    b = _history_store(spark, data_dir, work)
+    b = _history_store(spark, data_dir, work, contracts)
     days = J.analyze_days(b, f"{work}/days")
     ses = J.analyze_sessions(b, f"{work}/sessions")
     return J.compare_contracts(days.main, ses.tables["sessions_full"], pairs(spark, data_dir), f"{work}/out").main

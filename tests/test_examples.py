@@ -301,6 +301,46 @@ def test_first_and_last_follow_source_order(spark):
     assert (day.open, day.close, day.n_bars) == (20007.0, 20004.0, 4)
 
 
+WEEKDAY_P = "contract string, weekday string, n_days long, prob_strong double, prob_intermediate double, prob_sideways double"
+FOLLOW = ("contract string, leader string, follower string, leader_p75 double, follower_median double, n long, "
+          "probability double")
+STREAKS = "contract string, pattern string, outcome string, n long, hits long, probability double"
+
+
+def pattern_tables(spark):
+    """Made-up pattern tables: contract X with every kind, contract Y with weekdays only."""
+    weekdays = [("X", "Monday", 10, 70.0, 20.0, 10.0), ("X", "Tuesday", 10, 40.0, 40.0, 20.0),
+                ("X", "Friday", 10, 10.0, 30.0, 60.0), ("Y", "Monday", 10, 20.0, 50.0, 30.0)]
+    follow = [("X", "EUROPE", "NY", 50.0, 80.0, 8, 75.0), ("X", "ASIA", "EUROPE", 30.0, 40.0, 8, 62.5)]
+    return (spark.createDataFrame(weekdays, WEEKDAY_P), spark.createDataFrame(follow, FOLLOW),
+            spark.createDataFrame([("X", "AFTER_2_SIDEWAYS", "STRONG", 4, 3, 75.0)], STREAKS))
+
+
+def test_forecast_lists_weekday_then_sessions_then_streak(spark):
+    monday, saturday = dt.date(2025, 1, 6), dt.date(2025, 1, 11)
+    # Made-up requests: all kinds; ranges below, at zero and null; a weekend; no streak; unknown names.
+    asked = [(1, "X", monday, "09:05", 30.0, 50.0), (2, "X", monday, None, 29.9, None), (3, "X", saturday, "9:05", 0.0, 60.0),
+             (4, "Y", monday, "10:00", 99.0, 99.0), (5, "x", monday, "10:00", 99.0, 99.0), (6, None, None, None, None, None),
+             (7, "X", monday + dt.timedelta(days=1), "10:00", None, None)]
+    requests = spark.createDataFrame(
+        asked, "context_id long, contract string, as_of_date date, as_of_time string, asia_range double, europe_range double")
+    got = {r.context_id: [(p.kind, p.prediction, p.probability, p.tactic) for p in r.predictions]
+           for r in P.forecast(requests, *pattern_tables(spark), classified_from(spark, "SLL")).collect()}
+    weekday, streak = ("WEEKDAY", "STRONG", 70.0, "LET_RUN"), ("STREAK", "STRONG", 75.0, "EXPECT_EXPANSION")
+    europe = ("PRIOR_SESSION", "EUROPE_ACTIVE", 62.5, "PREPARE_ACTIVE_SESSION")
+    ny = ("PRIOR_SESSION", "NY_ACTIVE", 75.0, "PREPARE_ACTIVE_SESSION")
+    assert got == {1: [weekday, europe, ny, streak], 2: [weekday, streak], 3: [ny, streak],
+                   4: [("WEEKDAY", "INTERMEDIATE", 50.0, None)], 5: [], 6: [],
+                   7: [("WEEKDAY", "STRONG", 40.0, "LET_RUN"), streak]}
+
+
+def test_rules_are_numbered_weekdays_sessions_streaks(spark):
+    rules = sorted(P.rule_book(*pattern_tables(spark)).collect(), key=lambda r: (r.contract, r.rule_no))
+    assert [(r.contract, r.rule_no, r.condition, r.prediction) for r in rules] == [
+        ("X", 1, "Monday", "STRONG"), ("X", 2, "Friday", "SIDEWAYS"), ("X", 3, "ASIA_WIDE", "EUROPE_ACTIVE"),
+        ("X", 4, "EUROPE_WIDE", "NY_ACTIVE"), ("X", 5, "AFTER_2_SIDEWAYS", "STRONG")]
+
+
 def test_class_transitions(spark):
     cl = classified_from(spark, "LLSLLSLLSLLISSSSL")
     got = {(r.from_class, r.to_class): (r.n_days, r.pct) for r in P.class_transitions(cl).collect()}

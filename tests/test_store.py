@@ -97,6 +97,22 @@ def test_csv_export_round_trip(spark, sf_small, scratch):
     assert same(cl, back)
 
 
+def test_csv_files_can_hold_the_contract_or_all_rows(spark, scratch):
+    rows = spark.createDataFrame([("A 1", 1), ("B", 2), ("B", 3)], "contract string, n int").repartition(3)
+    export_csv(rows.repartition("contract"), f"{scratch}/each", contract_column=True)
+    export_csv(rows, f"{scratch}/one", per_contract=False)
+    each, one = (spark.read.option("header", True).schema("contract string, n int").option("recursiveFileLookup", True)
+                 .csv(f"{scratch}/{x}") for x in ("each", "one"))
+    assert same(rows, each) and same(rows, one)
+    assert len(each.inputFiles()) == 2 and len(one.inputFiles()) == 1
+
+
+def test_day_analysis_of_chosen_contracts(spark, sf_small):
+    days = tables.classified(spark, sf_small)
+    name = days.agg(F.min("contract")).first()[0]
+    assert same(days.where(F.col("contract") == name), tables.analyze_days(spark, sf_small, [name]))
+
+
 def test_union_contracts_names_each_table(spark, sf_small):
     from barstats.sources.bars import union_contracts
 
