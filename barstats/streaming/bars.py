@@ -113,11 +113,12 @@ def start_value_checks(stream: DataFrame, out: str, checkpoint: str, available_n
         write(batch, batch_id)
         v = verdicts(batch, _timing(spark, timing_out, settings), settings)
         before = latest(spark, verdict_log, ACCEPTANCE, ["contract"], before=batch_id).select(
-            "contract", F.col("accepted").alias("was_accepted"), F.col("errors").alias("had_errors")
+            "contract", F.col("accepted").alias("was_accepted"), F.col("errors").alias("had_errors"),
+            F.col("warnings").alias("had_warnings"),
         )
         changed = v.join(before, "contract", "left").where(
             F.col("was_accepted").isNull() | (F.col("was_accepted") != F.col("accepted"))
-            | (F.col("had_errors") != F.col("errors"))
+            | (F.col("had_errors") != F.col("errors")) | (F.col("had_warnings") != F.col("warnings"))
         ).select(*ACCEPTANCE.fieldNames())
         changed.write.mode("overwrite").parquet(f"{verdict_log}/batch_id={batch_id}")
         batch.unpersist()
