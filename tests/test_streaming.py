@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from barstats.operators import daily as D
@@ -11,6 +13,7 @@ from barstats.plans import tables
 from barstats.plans.ingest import accepted_bars
 from barstats.streaming import bars as SB
 from tests.compare import differences
+from tests.conftest import bars_df
 
 
 def same(a, b) -> bool:
@@ -58,6 +61,17 @@ def test_a_late_error_withdraws_a_contract(spark, scratch):
     assert changes == [(True, []), (False, ["VOLUME"])]
 
 
+def test_a_new_warning_is_logged(spark, scratch):
+    # Made-up bars: the later one lacks its opening price.
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    for minute, price in ((0, 20000.0), (1, None)):
+        at = dt.datetime(2025, 1, 6, 10, minute)
+        bars_df(spark, [("X", minute + 1, at, price, 20001.0, 19999.0, 20000.0, 5)]).write.mode("append").parquet(landing)
+        SB.start_value_checks(SB.read_bar_stream(spark, landing), f"{out}/values", ck).awaitTermination()
+    changes = [(r.accepted, r.warnings) for r in SB.verdict_changes(spark, out).orderBy("batch_id").collect()]
+    assert changes == [(True, []), (True, ["NULLS"])]
+
+
 def test_file_stream_replaces_a_redelivered_file(spark, scratch):
     from barstats.sources.store import read_bar_store
     from barstats.streaming import files as SF
