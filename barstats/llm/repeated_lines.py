@@ -1,8 +1,11 @@
-"""Removal of lines that repeat an earlier one, within a document or across documents."""
+"""Removal of lines and passages that repeat an earlier one, within a document or across documents."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from struct import Struct
+from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
@@ -12,60 +15,138 @@ from pyspark.sql import functions as F
 
 from barstats.llm.tables import saved
 
-LINES = "doc_id long, version long, start long, length long, high long, low long"
+DIGEST = Struct(">qq")
+PARTS = "doc_id long, version long, start long, length long, words long, whole boolean, high long, low long"
+SPANS = "array<struct<start: long, length: long, first_doc_id: long>>"
+#: The end of a sentence and the white space after it; the full stops of some scripts need none.
+SENTENCE_END = re.compile(r"[.!?…]+[\"'”’»)\]]*\s+|[。！？]+[”’」』）]*\s*")
+WORD = re.compile(r"\s*\S+\s*")
+#: A sentence of more words is cut further.
+LONG_SENTENCE = 25
+#: Repeated parts this close in characters make one run: a line break or an empty line lies between.
+BREAK = 2
 
 
-def line_digests(text: str, min_words: int) -> Iterator[tuple[int, int, int, int]]:
-    """Offset, length and 128-bit digest of each line with ``min_words`` words or more.
+def sentences(line: str) -> Iterator[str]:
+    """The sentences of a line, which make up all of it.
 
-    Lines are equal if their words are, whatever their case and white space.
+    Long ones are cut after certain words, about one in eight. These depend on the word alone, so
+    that equal passages are cut alike whatever stands around them.
     """
+    start = 0
+    for end in [*(m.end() for m in SENTENCE_END.finditer(line)), len(line)]:
+        sentence, start = line[start:end], end
+        if sentence.count(" ") >= LONG_SENTENCE:
+            held = ""
+            for word in WORD.findall(sentence):
+                held += word
+                if crc32(word.strip().lower().encode("utf-8", "replace")) % 8 == 0:
+                    yield held
+                    held = ""
+            sentence = held
+        if sentence:
+            yield sentence
+
+
+def part_digests(text: str, min_words: int) -> Iterator[tuple[int, int, int, bool, int, int]]:
+    """Offset, length, words, whether it is a whole line, and 128-bit digest of lines and sentences.
+
+    Lines with fewer than ``min_words`` words are left out. Parts are equal if their words are,
+    whatever their case and white space.
+    """
+    def row(start: int, part: str, words: list[str], whole: bool) -> tuple[int, int, int, bool, int, int]:
+        high, low = DIGEST.unpack(xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace")))
+        return start, len(part), len(words), whole, high, low
+
     start = 0
     for line in text.split("\n"):
         words = line.lower().split()
         if words and len(words) >= min_words:
-            digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
-            yield (start, len(line), int.from_bytes(digest[:8], "big", signed=True),
-                   int.from_bytes(digest[8:], "big", signed=True))
+            yield row(start, line, words, True)
+            parts, at = list(sentences(line)), start
+            for part in parts if len(parts) > 1 else []:
+                if words := part.lower().split():
+                    yield row(at, part, words, False)
+                at += len(part)
         start += len(line) + 1
 
 
-def document_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """A row for each line of ``docs`` (doc_id, version, text)."""
+def document_parts(docs: DataFrame, min_words: int) -> DataFrame:
+    """A row for each line of ``docs`` (doc_id, version, text), and for each sentence of a longer one."""
+    kinds = [pa.int64()] * 5 + [pa.bool_()] + [pa.int64()] * 2
+    names = ["doc_id", "version", "start", "length", "words", "whole", "high", "low"]
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [(doc_id, version, *line)
+            out = [(doc_id, version, *part)
                    for doc_id, version, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "version")), batch["text"])
-                   for line in line_digests(text.as_py() or "", min_words)]
+                   for part in part_digests(text.as_py() or "", min_words)]
             if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, pa.int64()) for x in zip(*out)], ["doc_id", "version", "start", "length", "high", "low"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), kinds)], names)
+
+    return docs.mapInArrow(rows, PARTS)
+
+
+def removable(parts: list[dict], min_run: int) -> list[dict]:
+    """Of a document's repeated parts the lines, and the sentences in runs of ``min_run`` words or more."""
+    runs, end, line_end = [], -BREAK - 1, 0
+    # A line comes before its own first sentence, and its sentences go with it.
+    for part in sorted(parts, key=lambda x: (x["start"], not x["line"])):
+        if part["start"] < line_end:
+            continue
+        if part["start"] > end + BREAK:
+            runs.append([])
+        runs[-1].append(part)
+        end = part["start"] + part["length"]
+        line_end = end if part["line"] else line_end
+    return [part for run in runs for part in run if part["line"] or sum(x["words"] for x in run) >= min_run]
+
+
+def removed_spans(repeated: DataFrame, min_run: int) -> DataFrame:
+    """(doc_id, version, spans) from the repeated ``parts`` of each document."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "length", "first_doc_id")]))
+        for batch in batches:
+            spans = [[{k: part[k] for k in ("start", "length", "first_doc_id")} for part in removable(parts, min_run)] or None
+                     for parts in batch["parts"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["version"], pa.array(spans, kind)], ["doc_id", "version", "spans"])
 
-    return docs.mapInArrow(rows, LINES)
+    return repeated.mapInArrow(rows, f"doc_id long, version long, spans {SPANS}").filter("spans is not null")
 
 
-def without_lines(text: Column, starts: Column) -> Column:
-    """A text without the lines that begin at the given offsets."""
-    def cut(text: str, gone: set[int]) -> str:
-        kept, start = [], 0
+def without_spans(text: Column, starts: Column, lengths: Column) -> Column:
+    """A text without the given spans, none of which crosses a line break; emptied lines go."""
+    def cut(text: str, spans: list[tuple[int, int]]) -> str:
+        kept, start, k = [], 0, 0
         for line in text.split("\n"):
-            if start not in gone:
+            end, at, left = start + len(line), start, []
+            while k < len(spans) and spans[k][0] < end:
+                left.append(text[at: spans[k][0]])
+                at = sum(spans[k])
+                k += 1
+            if not left:
                 kept.append(line)
-            start += len(line) + 1
+            elif (rest := "".join([*left, text[at:end]])).strip():
+                kept.append(rest.rstrip() if at == end else rest)
+            start = end + 1
         return "\n".join(kept)
 
     @F.pandas_udf("string")
-    def texts_cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series([text if at is None or text is None else cut(text, set(at)) for text, at in zip(texts, starts)], dtype=object)
+    def texts_cut(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
+        return pd.Series([text if at is None or text is None else cut(text, list(zip(at.tolist(), n.tolist())))
+                          for text, at, n in zip(texts, starts, lengths)], dtype=object)
 
-    return texts_cut(text, starts)
+    return texts_cut(text, starts, lengths)
 
 
-def without_repeats(docs: DataFrame, min_words: int = 3, removed: str = "removed") -> DataFrame:
-    """``docs`` with every line removed from ``text`` that repeats an earlier one.
+def without_repeats(docs: DataFrame, min_words: int = 3, removed: str = "removed", min_run: int = 12) -> DataFrame:
+    """``docs`` with every line and passage removed from ``text`` that repeats an earlier one.
 
-    The earliest line is the one in the smallest doc_id (null last), there the first. A column
-    named by ``removed`` lists the removed lines as (start, length, first_doc_id), with offsets in
+    Inside lines that differ, repeated sentences go where they make a run of ``min_run`` words or
+    more, so that a passage goes whatever stands around it. The earliest line or sentence is the
+    one in the smallest doc_id (null last), there the first. A column named by ``removed`` lists
+    the removed lines and sentences as (start, length, first_doc_id), with offsets in
     characters of the text as it was; it is null where nothing was removed. Lines with fewer
     than ``min_words`` words, such as headings, stay. Rows equal in doc_id and text count as
     one document, so all of them keep their first lines. Null and empty texts stay as they
@@ -74,14 +155,17 @@ def without_repeats(docs: DataFrame, min_words: int = 3, removed: str = "removed
     keyed = docs.drop(removed).select(
         F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"),
         F.xxhash64("text").alias("version"))
-    lines = saved(document_lines(keyed.select("doc_id", "version", "text"), min_words), "lines")
+    parts = saved(document_parts(keyed.select("doc_id", "version", "text"), min_words), "parts")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start", "version")
-    repeated = lines.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = lines.join(repeated.drop("n"), ["high", "low"]).filter(place != F.col("first"))
-    spans = later.groupBy("doc_id", "version").agg(
-        F.sort_array(F.collect_set(F.struct("start", "length", F.col("first.doc_id").alias("first_doc_id")))).alias("spans"))
+    repeated = parts.groupBy("high", "low").agg(
+        F.min(place).alias("first"), F.min(F.when(F.col("whole"), place)).alias("first_line"), F.count("*").alias("n")).filter("n > 1")
+    line = F.col("whole") & (place != F.col("first_line"))
+    later = parts.join(repeated.drop("n"), ["high", "low"]).filter(place != F.col("first")).withColumn("line", line)
+    first = F.when(F.col("line"), F.col("first_line.doc_id")).otherwise(F.col("first.doc_id")).alias("first_doc_id")
+    spans = removed_spans(later.groupBy("doc_id", "version").agg(
+        F.collect_set(F.struct("start", "length", "words", "line", first)).alias("parts")), min_run)
     found = keyed.alias("d").join(
         spans.alias("r"), F.expr("d.doc_id <=> r.doc_id and d.version = r.version"), "left")
-    text = without_lines(F.col("d.text"), F.col("r.spans.start"))
+    text = without_spans(F.col("d.text"), F.col("r.spans.start"), F.col("r.spans.length"))
     return found.select(F.col("d.row").withField("text", text).alias("row"), F.col("r.spans").alias(removed)).select(
         "row.*", f"`{removed}`")

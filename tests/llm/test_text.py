@@ -137,6 +137,18 @@ def test_repeated_lines_keep_the_first(spark):
     assert rows[0]["removed"] is None and rows[0]["version"] == 7
 
 
+def test_repeated_passages_inside_lines_go(spark):
+    rng = random.Random(5)
+    said = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(9)) + "." for _ in range(7)]
+    passage, unmarked = " ".join(said), " ".join(f"u{rng.randrange(10**6)}" for _ in range(120))
+    changed = passage.replace(said[3], "one sentence differs here.")
+    texts = [passage, f"Own start. {passage} Own end.", changed, f"{said[0]} Short quotes stay.", unmarked, f"before {unmarked} after"]
+    rows = by_id(repeated_lines.without_repeats(docs_df(spark, texts)))
+    assert [rows[i]["text"] for i in range(5)] == [passage, "Own start. Own end.", "one sentence differs here.", texts[3], unmarked]
+    assert len(rows[5]["text"].split()) < 50 and rows[5]["text"].startswith("before")
+    assert {x["first_doc_id"] for x in rows[1]["removed"]} == {0}
+
+
 def test_license_labels_and_places(spark):
     texts = ["Licensed under CC BY-NC 4.0.", "x\nALL rights,\nreserved all Rights reserved", "Released under the MIT License.",
              "under the license", "This work is licensed under the GNU General Public License, version 3.", "éall rights reserved", None, LONG]
