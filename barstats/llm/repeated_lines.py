@@ -20,13 +20,26 @@ PARTS = "doc_id long, version long, start long, length long, words long, whole b
 SPANS = "array<struct<start: long, length: long, first_doc_id: long>>"
 #: The end of a sentence and the white space after it; the full stops of some scripts need none.
 SENTENCE_END = re.compile(r"[.!?…]+[\"'”’»)\]]*\s+|[。！？]+[”’」』）]*\s*")
-WORD = re.compile(r"\s*\S+\s*")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese letters: no spaces stand between their words.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+UNSPACED_LETTER = re.compile(f"[{UNSPACED}]")
+WORD = re.compile(rf"\s*(?:[{UNSPACED}]|[^\s{UNSPACED}]+)\s*")
 #: A sentence of more words is cut further.
 LONG_SENTENCE = 25
 #: Repeated parts this close in characters make one run: a line break or an empty line lies between.
 BREAK = 2
 
 
+def n_words(words: list[str]) -> int:
+    """The length of a text in words, given its parts between white space.
+
+    Two letters of a script without spaces count as a word, and so do 20 characters of anything.
+    """
+    text = "".join(words)
+    unspaced = 0 if text.isascii() else len(UNSPACED_LETTER.findall(text)) // 2
+    return max(len(words), unspaced, len(text) // 20)
+
+
 def sentences(line: str) -> Iterator[str]:
     """The sentences of a line, which make up all of it.
 
@@ -36,7 +49,7 @@ def sentences(line: str) -> Iterator[str]:
     start = 0
     for end in [*(m.end() for m in SENTENCE_END.finditer(line)), len(line)]:
         sentence, start = line[start:end], end
-        if sentence.count(" ") >= LONG_SENTENCE:
+        if len(sentence) > 2 * LONG_SENTENCE and n_words(sentence.split()) > LONG_SENTENCE:
             held = ""
             for word in WORD.findall(sentence):
                 held += word
@@ -56,12 +69,12 @@ def part_digests(text: str, min_words: int) -> Iterator[tuple[int, int, int, boo
     """
     def row(start: int, part: str, words: list[str], whole: bool) -> tuple[int, int, int, bool, int, int]:
         high, low = DIGEST.unpack(xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace")))
-        return start, len(part), len(words), whole, high, low
+        return start, len(part), n_words(words), whole, high, low
 
     start = 0
     for line in text.split("\n"):
         words = line.lower().split()
-        if words and len(words) >= min_words:
+        if words and n_words(words) >= min_words:
             yield row(start, line, words, True)
             parts, at = list(sentences(line)), start
             for part in parts if len(parts) > 1 else []:
@@ -148,7 +161,8 @@ def without_repeats(docs: DataFrame, min_words: int = 3, removed: str = "removed
     one in the smallest doc_id (null last), there the first. A column named by ``removed`` lists
     the removed lines and sentences as (start, length, first_doc_id), with offsets in
     characters of the text as it was; it is null where nothing was removed. Lines with fewer
-    than ``min_words`` words, such as headings, stay. Rows equal in doc_id and text count as
+    than ``min_words`` words, such as headings, stay; in scripts without spaces two letters
+    count as a word. Rows equal in doc_id and text count as
     one document, so all of them keep their first lines. Null and empty texts stay as they
     are, and so do all other columns, unless one has the name of the new one: it is replaced.
     """

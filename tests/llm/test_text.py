@@ -149,6 +149,13 @@ def test_repeated_passages_inside_lines_go(spark):
     assert {x["first_doc_id"] for x in rows[1]["removed"]} == {0}
 
 
+def test_repeated_lines_without_spaces_go(spark):
+    line, thai = "这一行文字在每个文件里都重复出现", "ข้อความนี้ปรากฏซ้ำในทุกเอกสาร"
+    texts = [f"{line}\n{thai}\n目录", f"{line}\n{thai}\n目录\n另一个文件的内容"]
+    rows = by_id(repeated_lines.without_repeats(docs_df(spark, texts)))
+    assert rows[0]["text"] == texts[0] and rows[1]["text"] == "目录\n另一个文件的内容"
+
+
 def test_license_labels_and_places(spark):
     texts = ["Licensed under CC BY-NC 4.0.", "x\nALL rights,\nreserved all Rights reserved", "Released under the MIT License.",
              "under the license", "This work is licensed under the GNU General Public License, version 3.", "éall rights reserved", None, LONG]
