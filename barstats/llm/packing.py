@@ -14,14 +14,16 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barstats.llm.byte_bpe import vocabulary_path, word_ids
 from barstats.llm.tables import saved
 
 SHARD_PIECES = 20_000
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: Token ids that go to Spark at once.
+BATCH_IDS = 2_000_000
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
 class Gaps:
@@ -87,42 +89,65 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def document_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer: str | None = None) -> DataFrame:
-    """The pieces that documents are cut into, with a checksum of each piece's token ids."""
+    """The pieces that documents are cut into, with their token ids."""
+    def table_of(places: list[tuple[int | None, int, int, int]], ids: list[bytes]) -> pa.RecordBatch:
+        doc_ids, pieces, starts, lengths = zip(*places)
+        # Pieces follow one another without gaps, so their lengths cut the joined ids.
+        cuts = pa.array(np.r_[0, np.cumsum(lengths)], pa.int32())
+        lists = pa.ListArray.from_arrays(cuts, pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc_ids, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), lists],
+            ["doc_id", "piece", "start", "length", "ids"])
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_ids(vocabulary_path(tokenizer))
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            out: list[tuple] = []
+            places, held, n_held = [], [], 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = b"".join([*table.values_of(text.as_py() or ""), end])
                 n = len(ids) // 4
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                out += [(doc_id, k, a, b - a, crc32(ids[4 * a: 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            if out:
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), kinds)], names)
+                places += [(doc_id, k, a, b - a) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                held.append(ids)
+                n_held += n
+                if n_held >= BATCH_IDS:
+                    yield table_of(places, held)
+                    places, held, n_held = [], [], 0
+            if places:
+                yield table_of(places, held)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, PIECES)
 
 
+def ids_crc32(ids: Column) -> Column:
+    """A checksum of each list of token ids, as unsigned 32-bit numbers in little-endian order."""
+    @F.arrow_udf("long")
+    def checksums(lists: pa.Array) -> pa.Array:
+        values, cuts = lists.values.to_numpy().astype("<u4", copy=False), lists.offsets.to_pylist()
+        return pa.array([crc32(values[a:b]) for a, b in zip(cuts, cuts[1:])], pa.int64())
+
+    return checksums(ids)
+
+
 def packed(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer: str | None = None) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) of every piece.
+    """(doc_id, piece, start, length, ids, sequence_id, offset) of every piece.
 
-    A document is its text's token ids and ``end_id``. One of more than ``capacity`` tokens is
+    ``ids`` are the piece's token ids: those of a sequence_id, joined in the order of ``offset``,
+    are a training sequence. A document is its text's token ids and ``end_id``. One of more than ``capacity`` tokens is
     cut into pieces of ``capacity``, the first of which may be shorter. ``start`` counts the
     document's tokens before the piece, ``offset`` those before it in its sequence. Null and
     empty texts are one piece that holds ``end_id`` alone. Repeated rows are packed each; a
     null doc_id stays null. An empty table gives no rows. Other columns are not read.
     """
-    pieces = saved(document_pieces(docs, capacity, end_id, tokenizer), "pieces")
+    pieces = saved(document_pieces(docs, capacity, end_id, tokenizer).withColumn("row", F.monotonically_increasing_id()), "pieces")
     shards = max(1, -(-pieces.count() // SHARD_PIECES))
 
     def shard(table: pa.Table) -> pa.Table:
         sequence, offset = pack(table["length"].to_numpy(), capacity)
         first = table["shard"][0].as_py() << 32 if table.num_rows else 0
-        return table.drop_columns("shard").append_column("sequence_id", pa.array(sequence + first)).append_column(
-            "offset", pa.array(offset))
+        return pa.table({"row": table["row"], "sequence_id": sequence + first, "offset": offset})
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(shard, PIECES + ", sequence_id long, offset long")
+    dealt = pieces.select("row", "length", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard"))
+    places = dealt.groupBy("shard").applyInArrow(shard, "row long, sequence_id long, offset long")
+    return pieces.join(places, "row").drop("row")

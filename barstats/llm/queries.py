@@ -79,5 +79,7 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document placed in training sequences of 1024 tokens."""
-    return packing.packed(table(spark, data_dir, "documents"), capacity=1024, end_id=2)
+    """Every document placed in training sequences of 1024 tokens, with checksums of the token ids."""
+    pieces = packing.packed(table(spark, data_dir, "documents"), capacity=1024, end_id=2)
+    return pieces.select(
+        "doc_id", "piece", "start", "length", packing.ids_crc32(pieces["ids"]).alias("ids_crc32"), "sequence_id", "offset")

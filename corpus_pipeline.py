@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in stages that are each written and reread.
 
 Every stage takes (spark, docs, data_dir) and returns what the next one reads: the columns of
-``docs``, with bad rows or lines gone. The last one returns the packed pieces. Labels for the two
+``docs``, with bad rows or lines gone. The last one returns the packed pieces with their token ids. Labels for the two
 classifiers come from the ``labels`` table in ``data_dir``.
 """
 

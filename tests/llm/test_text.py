@@ -61,7 +61,8 @@ def test_token_ids_counts_and_round_trip(spark, tokenizer):
 def test_packed_sequences_hold_all_tokens_once(spark, tokenizer):
     texts = ODD + [f"short text {i} " * (i % 60 + 1) for i in range(120)]
     capacity = 256
-    rows = packing.packed(docs_df(spark, texts), capacity=capacity, end_id=2).filter("doc_id is not null").collect()
+    packed = packing.packed(docs_df(spark, texts), capacity=capacity, end_id=2)
+    rows = packed.withColumn("ids_crc32", packing.ids_crc32(packed["ids"])).filter("doc_id is not null").collect()
     sequences, pieces = {}, {}
     for r in rows:
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
@@ -74,6 +75,7 @@ def test_packed_sequences_hold_all_tokens_once(spark, tokenizer):
         assert all(r["length"] == capacity for r in own[1:])
         for r in own:
             part = ids[r["start"]: r["start"] + r["length"]]
+            assert r["ids"] == part
             assert r["ids_crc32"] == crc32(np.array(part, dtype="<u4").tobytes())
     assert all(sum(n for _, n in parts) <= capacity for parts in sequences.values())
 
