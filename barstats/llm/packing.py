@@ -148,6 +148,6 @@ def packed(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer: st
         first = table["shard"][0].as_py() << 32 if table.num_rows else 0
         return pa.table({"row": table["row"], "sequence_id": sequence + first, "offset": offset})
 
-    dealt = pieces.select("row", "length", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard"))
+    dealt = pieces.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard"))
     places = dealt.groupBy("shard").applyInArrow(shard, "row long, sequence_id long, offset long")
     return pieces.join(places, "row").drop("row")

@@ -80,6 +80,13 @@ def test_packed_sequences_hold_all_tokens_once(spark, tokenizer):
     assert all(sum(n for _, n in parts) <= capacity for parts in sequences.values())
 
 
+def test_rows_without_id_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 20)
+    docs = spark.createDataFrame([(None, "same text")] * 200, "doc_id long, text string")
+    shards = [r["sequence_id"] >> 32 for r in packing.packed(docs).collect()]
+    assert len(shards) == 200 and max(shards.count(x) for x in set(shards)) < 60
+
+
 def test_pack_leaves_no_gaps_and_little_room():
     lengths = np.r_[np.random.default_rng(1).integers(1, 1024, 20_000), np.full(50, 1024), np.full(300, 342)]
     sequence, offset = packing.pack(lengths, 1024)
