@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log, log2
+from unicodedata import category
 
 import ahocorasick
 import numpy as np
@@ -38,7 +39,17 @@ LOOKALIKES = {
 }
 #: Invisible characters that can stand inside a word.
 INVISIBLE = "­​‌‍⁠﻿"
-FOLD = (
+
+
+class Folding(dict):
+    """A table for str.translate that completes itself: what isn't part of a word becomes a space."""
+
+    def __missing__(self, code: int) -> int | str:
+        self[code] = code if category(chr(code))[0] in "LNM" else " "
+        return self[code]
+
+
+FOLD = Folding(
     {i: " " for i in range(128) if not chr(i).isalnum()}
     | {0xFF41 + i: chr(97 + i) for i in range(26)}
     | {ord(k): v for k, v in LOOKALIKES.items()}

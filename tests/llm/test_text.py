@@ -199,6 +199,13 @@ def test_toxicity_learns_terms_and_sees_through_disguise(spark):
     assert all(0 <= r["score"] <= 1 for r in rows.values())
 
 
+def test_any_sign_or_space_ends_a_word(spark):
+    # Made-up insults beside signs and spaces beyond ASCII.
+    texts = ["“idiot”", "you—idiot—you", "idiot…", "an\u00a0idiot\u00a0here", "idiotés", "idio\u0301t"]
+    rows = by_id(toxicity.toxicity(docs_df(spark, texts), toxicity.Lexicon({" idiot ": 3.0})))
+    assert [rows[i]["score"] > 0 for i in range(6)] == [True] * 4 + [False] * 2
+
+
 def test_harmless_phrases_are_excused(spark):
     lexicon = toxicity.Lexicon({" trash ": 2.0}, exceptions=("trash can",))
     rows = by_id(toxicity.toxicity(docs_df(spark, ["a trash can", "what trash", "trash can trash"]), lexicon))
