@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barstats.llm import (
-    licenses, near_vectors, nearest_vectors, packing, quality, repeated_lines, simhash, token_counts, toxicity, word_encoding)
+    licenses, near_vectors, nearest_vectors, packing, periodic_runs, quality, repeated_lines,
+    repeated_substrings, simhash, token_counts, toxicity, whitening, word_encoding)
+from barstats.llm.tables import finite_vector
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +85,43 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.packed(table(spark, data_dir, "documents"), capacity=1024, end_id=2)
     return pieces.select(
         "doc_id", "piece", "start", "length", packing.ids_crc32(pieces["ids"]).alias("ids_crc32"), "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 32 strongest components of all, each scaled to a variance of one.
+
+    The fit is on whole numbers, floor(64 * x) + 1,000,000, so that its sums are exact.
+    """
+    whole = lambda x: F.floor(x.cast("double") * 64).cast("long") + 1_000_000
+    vectors = table(spark, data_dir, "embeddings").filter(finite_vector("embedding")).select(
+        F.col("vec_id").cast("long"), F.transform("embedding", whole).alias("vector"))
+    model = whitening.fit_whitening(vectors, components=32)
+    places = model.apply(vectors).select(
+        "vec_id", whitening.deviation(F.col("vector"), model).alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return places.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"))
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of words in every document, with digests of all runs and of the text without them."""
+    found = periodic_runs.periodic_runs(docs.select("doc_id", "text"))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    longest = F.array_min(F.transform("runs", lambda run: F.struct(
+        (-run["length"]).alias("size"), run["start"].alias("start"), run["period"].alias("period"))))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("run"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", "run.start", (-F.col("run.size")).alias("length"), "run.period",
+        F.expr("-1000 * run.size div run.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def documents_without_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that an earlier one has, as a digest."""
+    found = repeated_substrings.without_repeated_substrings(table(spark, data_dir, "documents").select("doc_id", "text"), width=50)
+    return found.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["length"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

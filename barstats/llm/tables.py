@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barstats.sources.store import scratch_dir
 
@@ -24,10 +25,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def widened(df: DataFrame, columns: str) -> StructType:
+    """The schema of ``df`` with further columns, given as in a table definition."""
+    return StructType(df.schema.fields + StructType.fromDDL(columns).fields)
+
+
+def finite_vector(column: str) -> Column:
+    """Whether a vector has components and all of them are finite numbers."""
+    return (F.size(column) > 0) & F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def usable_vectors(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """(vec_id, vector) of the rows whose vector is filled with finite numbers only."""
-    finite = F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return df.filter(F.col(id_column).isNotNull() & (F.size(vector_column) > 0) & finite).select(
+    return df.filter(F.col(id_column).isNotNull() & finite_vector(vector_column)).select(
         F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"))
 
 
