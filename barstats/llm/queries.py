@@ -96,8 +96,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = table(spark, data_dir, "embeddings").filter(finite_vector("embedding")).select(
         F.col("vec_id").cast("long"), F.transform("embedding", whole).alias("vector"))
     model = whitening.fit_whitening(vectors, components=32)
-    places = model.apply(vectors).select(
-        "vec_id", whitening.deviation(F.col("vector"), model).alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    measured = model.apply(vectors).select("vec_id", "whitened", whitening.deviation(F.col("vector"), model).alias("deviation"))
+    places = measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
     return places.select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
         F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("place")).alias("explained"),
