@@ -7,11 +7,12 @@ neighbouring windows with one anchor make a segment. Equal windows have equal an
 
 1. Anchors, packed into a few bytes each, are dealt to buckets by value. Only segments whose anchor
    occurs in two documents or more can repeat anything.
-2. Equal segments among these are counted once. Those with the same anchor are put into one suffix
-   array, in which equal windows are neighbours, and each window learns its earliest document.
-3. What starts earlier elsewhere is removed from every document that holds the segment.
+2. Of equal segments in a batch of texts only the earliest is looked up; the others repeat it. Segments
+   with the same anchor are put into one suffix array, in which equal windows are neighbours, and
+   each window learns its earliest document.
+3. What starts earlier elsewhere is removed.
 
-A passage that very many documents share is one entry per batch in step 1 and one segment in step 2.
+A passage that very many documents share is thus one entry per batch of texts, never one per document.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barstats.llm.suffix_array import eight_bytes, first_owners
@@ -34,10 +36,12 @@ TILE = 1 << 20
 MOST_WINDOWS = 200
 #: Bytes of text for each bucket of anchors.
 BUCKET_BYTES = 32 << 20
+#: Segments are cut from texts in lots of this many.
+LOT = 200_000
 #: Segments are sorted in suffix arrays of about this many bytes, which fit a processor's cache.
 ARRAY_BYTES = 256 << 10
-#: The doc_id that stands for a missing one: the last.
-LAST = 2**63 - 1
+#: Rows without doc_id are numbered from here on, by a hash of their text.
+UNNAMED = 2**62
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD], dtype=np.uint64)
 
 
@@ -102,54 +106,57 @@ def unpacked(data: bytes, size: int) -> np.ndarray:
     return out.reshape(-1).view("<i8")
 
 
+def bucket_of(anchors: np.ndarray, buckets: int) -> np.ndarray:
+    return ((anchors.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def runs_of(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts."""
+    if not len(columns[0]):
+        return np.zeros(0, dtype=np.int64)
+    return np.flatnonzero(np.r_[True, np.logical_or.reduce([x[1:] != x[:-1] for x in columns])])
+
+
 PACKED = {"anchors": 6, "docs": 8, "starts": 5, "windows": 1}
 
 
-def anchor_blocks(docs: DataFrame, width: int, buckets: int) -> DataFrame:
+def anchor_blocks(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     """(bucket, known, anchors, docs, starts, windows): the segments of many texts, packed by bucket.
 
-    Of an anchor that several texts of a batch hold, one segment is sent to its bucket. The others
-    are ``known`` to repeat and go to any bucket. ``docs`` holds steps between neighbours.
+    Of an anchor that several texts of a batch hold, one entry without windows is sent to its
+    bucket; the segments themselves are ``known`` to share it and go to any bucket. ``docs`` holds
+    steps between neighbours.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
-            text, ends = text_bytes(batch["text"])
+            text, ends = text_bytes(batch["row"].field("text"))
             starts, windows, anchors = segments(text, ends, width)
             if not len(starts):
                 continue
             row = np.searchsorted(ends, starts, side="right")
-            doc = batch["doc"].to_numpy()[row]
-            starts = starts - np.r_[0, ends][row]
-            order = np.lexsort((doc, anchors))
-            new = np.r_[True, anchors[order[1:]] != anchors[order[:-1]]]
-            first = np.flatnonzero(new)
-            several = doc[order[first]] != doc[order[np.r_[first[1:], len(order)] - 1]]
-            known = np.zeros(len(order), dtype=bool)
-            known[order] = np.repeat(several, np.diff(np.r_[first, len(order)])) & ~new
-            # A sent segment that others of this batch repeat is marked by a windows count of 0.
-            marked = np.zeros(len(order), dtype=bool)
-            marked[order[first]] = several
-            bucket = ((anchors >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            again = known | marked
-            bucket = np.where(again, buckets + (row + number) % buckets, bucket)
-            sent = np.r_[np.arange(len(order)), np.flatnonzero(marked)]
-            bucket = np.r_[bucket, ((anchors[marked] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)]
-            length = np.r_[windows, np.zeros(marked.sum(), np.int64)]
-            by = np.argsort(bucket, kind="stable")
-            cuts = np.flatnonzero(np.r_[True, np.diff(bucket[by]) != 0])
-            columns = {"anchors": anchors.view(np.int64)[sent][by], "docs": doc[sent][by], "starts": starts[sent][by], "windows": length[by]}
-            rows = {name: [] for name in columns}
-            for a, b in zip(cuts, np.r_[cuts[1:], len(by)]):
-                for name, values in columns.items():
-                    part = values[a:b]
-                    rows[name].append(packed(np.diff(part, prepend=0) if name == "docs" else part, PACKED[name]))
-            kind = bucket[by][cuts]
+            docs, anchors = batch["doc"].to_numpy()[row], anchors.view(np.int64)
+            order = np.lexsort((docs, anchors))
+            first = runs_of(anchors[order])
+            last = np.r_[first[1:], len(order)]
+            several = docs[order[first]] != docs[order[last - 1]]
+            known = np.empty(len(order), dtype=bool)
+            known[order] = np.repeat(several, last - first)
+            own = bucket_of(anchors, buckets)
+            told = order[first[several]]
+            entry = np.r_[np.arange(len(order)), told]
+            target = np.r_[np.where(known, buckets + (row + number) % buckets, own), own[told]]
+            by = np.argsort(target, kind="stable")
+            entry, target = entry[by], target[by]
+            columns = {"anchors": anchors[entry], "docs": docs[entry], "starts": (starts - np.r_[0, ends][row])[entry],
+                       "windows": np.r_[windows, np.zeros(len(told), np.int64)][by]}
+            cuts = runs_of(target)
+            parts = {name: [packed(np.diff(x, prepend=0) if name == "docs" else x, PACKED[name]) for x in np.split(values, cuts[1:])]
+                     for name, values in columns.items()}
             yield pa.RecordBatch.from_arrays(
-                [pa.array(kind % buckets), pa.array(kind >= buckets), *(pa.array(x, pa.binary()) for x in rows.values())],
-                ["bucket", "known", *rows])
+                [pa.array(target[cuts] % buckets), pa.array(target[cuts] >= buckets), *(pa.array(x, pa.binary()) for x in parts.values())],
+                ["bucket", "known", *parts])
 
-    return docs.select("doc", "text").mapInArrow(
-        blocks, "bucket long, known boolean, anchors binary, docs binary, starts binary, windows binary")
+    return texts.mapInArrow(blocks, "bucket long, known boolean, anchors binary, docs binary, starts binary, windows binary")
 
 
 def shared_segments(blocks: DataFrame, buckets: int) -> DataFrame:
@@ -157,112 +164,153 @@ def shared_segments(blocks: DataFrame, buckets: int) -> DataFrame:
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["bucket"]):
             columns = {name: [unpacked(x.as_py(), size) for x in table[name]] for name, size in PACKED.items()}
+            known = np.repeat(table["known"].to_numpy(), [len(x) for x in columns["docs"]])
             docs = np.concatenate([np.cumsum(x) for x in columns["docs"]])
             anchors, starts, windows = (np.concatenate(columns[name]) for name in ("anchors", "starts", "windows"))
-            known = np.repeat(table["known"].to_numpy(), [len(x) for x in columns["docs"]])
             order = np.lexsort((docs, anchors, known))
-            new = np.r_[True, (anchors[order[1:]] != anchors[order[:-1]]) | (known[order[1:]] != known[order[:-1]])]
-            first = np.flatnonzero(new)
-            several = (docs[order[first]] != docs[order[np.r_[first[1:], len(order)] - 1]]) | (
-                np.minimum.reduceat(windows[order], first) == 0)
-            chosen = order[np.repeat(several, np.diff(np.r_[first, len(order)])) | known[order]]
+            first = runs_of(known[order], anchors[order])
+            last = np.r_[first[1:], len(order)]
+            several = (docs[order[first]] != docs[order[last - 1]]) | (np.minimum.reduceat(windows[order], first) == 0)
+            chosen = order[np.repeat(several, last - first) | known[order]]
             chosen = chosen[windows[chosen] > 0]
             chosen = chosen[np.argsort(docs[chosen], kind="stable")]
-            if not len(chosen):
-                continue
-            cuts = np.flatnonzero(np.r_[True, np.diff(docs[chosen]) != 0])
-            places = pa.array(starts[chosen] << 8 | windows[chosen])
+            cuts = runs_of(docs[chosen])
             offsets = pa.array(np.r_[cuts, len(chosen)].astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[chosen][cuts]), pa.ListArray.from_arrays(offsets, places)], ["doc", "places"])
+                [pa.array(docs[chosen][cuts]), pa.ListArray.from_arrays(offsets, pa.array(starts[chosen] << 8 | windows[chosen]))],
+                ["doc", "places"])
+
+    return blocks.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(shared, "doc long, places array<long>")
 
-    return blocks.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
-        shared, "doc long, places array<long>")
 
+def segment_blocks(texts: DataFrame, width: int, buckets: int) -> DataFrame:
+    """Segments cut from the texts at their ``places``, packed by the bucket of their anchor.
 
-def segment_texts(texts: DataFrame, width: int) -> DataFrame:
-    """(doc, version, start, anchor, segment) from texts with the ``places`` of their segments."""
+    Columns: bucket, segments (one after another), and for each its windows, place in ``docs``
+    and start. ``docs`` and ``versions`` tell the texts. Segments that an earlier text of the batch
+    holds too need no search: they are packed without bytes, in any bucket, as ``found`` in that one.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, ends = text_bytes(batch["text"])
+            text, ends = text_bytes(batch["row"].field("text"))
             begins = np.r_[0, ends[:-1]]
+            docs = batch["doc"].to_numpy()
+            versions = np.array([text_version(text[a:b]) for a, b in zip(begins, ends)], dtype=np.int64)
             lengths = np.diff(np.asarray(batch["places"].offsets))
             places = np.unique(np.c_[np.repeat(np.arange(len(lengths)), lengths), batch["places"].flatten().to_numpy()], axis=0)
-            row, start, size = places[:, 0], places[:, 1] >> 8, (places[:, 1] & 255) + width - 1
+            row, start, windows = places[:, 0], places[:, 1] >> 8, places[:, 1] & 255
             # Rows that share a doc_id share their places, which one of the texts may not have.
-            held = begins[row] + start + size <= ends[row]
-            row, start, size = row[held], start[held], size[held]
-            for a in range(0, len(row), 100_000):
-                r, s, n = row[a: a + 100_000], start[a: a + 100_000], size[a: a + 100_000]
-                offsets = np.r_[0, np.cumsum(n)]
-                joined = text[np.arange(offsets[-1]) + np.repeat(begins[r] + s - offsets[:-1], n)]
-                anchors = window_anchors(joined, width)[offsets[:-1]].view(np.int64)
-                cuts = pa.BinaryArray.from_buffers(
-                    pa.binary(), len(n), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(joined)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc"].take(pa.array(r)), batch["version"].take(pa.array(r)), pa.array(s), pa.array(anchors), cuts],
-                    ["doc", "version", "start", "anchor", "segment"])
-
-    return texts.select("doc", "version", "text", "places").mapInArrow(
-        cut, "doc long, version long, start long, anchor long, segment binary")
-
-
-def earliest_windows(distinct: DataFrame, width: int) -> DataFrame:
-    """(high, low, spans): for each segment the runs of windows (offset, windows, first_doc) and where they first occur.
-
-    ``distinct`` has each segment once (anchor, segment, high, low), with its first and last
-    document. Runs that no document holds before the segment's last one are left out.
-    """
+            held = begins[row] + start + windows + width - 1 <= ends[row]
+            order = np.flatnonzero(held)[np.argsort(docs[row[held]], kind="stable")]
+            earliest: dict[bytes, int] = {}
+            for lot in np.split(order, range(LOT, len(order), LOT)):
+                yield from pack(text, begins, docs, versions, row[lot], start[lot], windows[lot], earliest)
+
+    def pack(text, begins, docs, versions, row, start, windows, earliest) -> Iterator[pa.RecordBatch]:
+        if not len(row):
+            return
+        size = windows + width - 1
+        offsets = np.r_[0, np.cumsum(size)]
+        joined = text[np.arange(offsets[-1]) + np.repeat(begins[row] + start - offsets[:-1], size)]
+        data = joined.tobytes()
+        first = np.array([earliest.setdefault(data[a:b], doc) for a, b, doc in
+                          zip(offsets[:-1].tolist(), offsets[1:].tolist(), docs[row].tolist())], dtype=np.int64)
+        found = first < docs[row]
+        bucket = np.where(found, buckets + row % buckets, bucket_of(window_anchors(joined, width)[offsets[:-1]], buckets))
+        by = np.argsort(bucket, kind="stable")
+        cuts = runs_of(bucket[by])
+        rows = []
+        for part in np.split(by, cuts[1:]):
+            known = bool(found[part[0]])
+            texts, index = np.unique(row[part], return_inverse=True)
+            rows.append((int(bucket[part[0]] % buckets), known, b"" if known else b"".join(data[offsets[i]: offsets[i + 1]] for i in part),
+                         packed(windows[part], 1), packed(index, 4), packed(start[part], 5), docs[texts].tobytes(), versions[texts].tobytes(),
+                         first[part].tobytes() if known else b""))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], SEGMENT_BLOCKS)
+
+    return texts.mapInArrow(cut, "bucket long, known boolean, " + ", ".join(f"{name} binary" for name in SEGMENT_BLOCKS[2:]))
+
+
+SEGMENT_BLOCKS = ["bucket", "known", "segments", "windows", "rows", "starts", "docs", "versions", "found"]
+
+
+def repeated_spans(blocks: DataFrame, width: int, buckets: int) -> DataFrame:
+    """(doc, version, start, length, first_doc): the parts of segments that start in an earlier document too."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["anchor"]):
-            text, ends = text_bytes(table["segment"].combine_chunks())
-            anchors = table["anchor"].to_numpy()
-            groups = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
-            # Whole groups, so that equal windows are in one array, but small arrays.
-            size = np.r_[0, ends][np.r_[groups, len(ends)]]
-            cuts = groups[np.flatnonzero(np.diff(size[:-1] // ARRAY_BYTES, prepend=-1))]
-            for a, b in zip(cuts, np.r_[cuts[1:], len(ends)]):
-                yield runs(table.slice(a, b - a), *text_bytes(table["segment"].slice(a, b - a).combine_chunks()))
-
-    def runs(table: pa.Table, text: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-        sizes = np.diff(np.r_[0, ends])
-        windows = sizes - width + 1
-        row = np.repeat(np.arange(len(ends)), windows)
+        for table in whole_groups(batches, ["bucket"]):
+            packs = [{name: x.as_py() for name, x in zip(SEGMENT_BLOCKS, row)} for row in zip(*(table[c] for c in SEGMENT_BLOCKS))]
+            for pack in packs:
+                if pack["known"]:
+                    doc, version, start, windows = unpack(pack)
+                    yield spans(doc, version, start, windows, np.frombuffer(pack["found"], dtype=np.int64))
+            packs = [pack for pack in packs if not pack["known"]]
+            if packs:
+                doc, version, start, windows = (np.concatenate(x) for x in zip(*map(unpack, packs)))
+                text = np.frombuffer(b"".join(pack["segments"] for pack in packs), dtype=np.uint8)
+                yield from arrays(text, doc, version, start, windows)
+
+    def unpack(pack: dict) -> tuple[np.ndarray, ...]:
+        row = unpacked(pack["rows"], 4)
+        return (np.frombuffer(pack["docs"], dtype=np.int64)[row], np.frombuffer(pack["versions"], dtype=np.int64)[row],
+                unpacked(pack["starts"], 5), unpacked(pack["windows"], 1))
+
+    def arrays(text, doc, version, start, windows) -> Iterator[pa.RecordBatch]:
+        size = windows + width - 1
+        begins = np.cumsum(size) - size
+        anchors = window_anchors(text, width)[begins]
+        order = np.argsort(anchors, kind="stable")
+        groups = runs_of(anchors[order])
+        # Whole groups, so that equal windows are in one array, but small arrays.
+        place = np.cumsum(size[order])[np.r_[groups[1:], len(order)] - 1]
+        for part in np.split(order, groups[runs_of(place // ARRAY_BYTES)][1:]):
+            if len(part) > 1:
+                yield sorted_spans(text, doc[part], version[part], start[part], windows[part], begins[part], size[part])
+
+    def sorted_spans(text, doc, version, start, windows, begins, size) -> pa.RecordBatch:
+        data = [text[a: a + n].tobytes() for a, n in zip(begins.tolist(), size.tolist())]
+        # Equal segments stand in the array once, for their earliest document.
+        number: dict[bytes, int] = {}
+        same = np.array([number.setdefault(x, len(number)) for x in data])
+        earliest = np.full(len(number), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, same, doc)
+        count = np.array([len(x) - width + 1 for x in number])
+        owner = np.repeat(np.arange(len(number)), count)
+        offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+        joined = np.frombuffer(b"".join(number), dtype=np.uint8)
+        first = first_owners(joined, offset + np.repeat(np.cumsum(count + width - 1) - count - width + 1, count), earliest[owner], width)
+        # Back to every segment: its windows are those of the distinct one.
+        row = np.repeat(np.arange(len(doc)), windows)
         offset = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-        first = first_owners(text, np.repeat(ends - sizes, windows) + offset, table["first"].to_numpy()[row], width)
-        repeated = first < table["last"].to_numpy()[row]
-        row, offset, first = row[repeated], offset[repeated], first[repeated]
-        new = np.flatnonzero(np.r_[True, (np.diff(row) != 0) | (np.diff(offset) != 1) | (np.diff(first) != 0)][: len(row)])
-        length = np.diff(np.r_[new, len(row)])
-        taken = pa.array(row[new])
+        first = first[(np.cumsum(count) - count)[same][row] + offset]
+        early = first < doc[row]
+        row, offset, first = row[early], offset[early], first[early]
+        cuts = runs_of(row, first, offset - np.arange(len(offset)))
+        row, offset, length = row[cuts], offset[cuts], np.diff(np.r_[cuts, len(row)])
+        return spans(doc[row], version[row], start[row] + offset, length, first[cuts])
+
+    def spans(doc, version, start, windows, first) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [*(table[c].combine_chunks().take(taken) for c in ("high", "low")), pa.array(offset[new]), pa.array(length), pa.array(first[new])],
-            ["high", "low", "offset", "windows", "first_doc"])
-
-    return distinct.repartition("anchor").sortWithinPartitions("anchor").select(
-        "anchor", "segment", "high", "low", "first", "last").mapInArrow(
-        search, "high long, low long, offset long, windows long, first_doc long")
+            [pa.array(x) for x in (doc, version, start, windows + width - 1, first)], ["doc", "version", "start", "length", "first_doc"])
 
-
-def doc_key() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))
+    return blocks.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
+        search, "doc long, version long, start long, length long, first_doc long")
 
 
-def text_version() -> Column:
+def text_version(text: np.ndarray | bytes) -> int:
     """Tells apart the texts of rows that share a doc_id."""
-    return F.xxhash64(F.coalesce("text", F.lit("")))
+    return xxhash.xxh64_intdigest(text) - 2**63
 
 
 def joined_spans(spans: list[dict]) -> list[dict]:
     """Overlapping and touching spans as one, with the smallest of their documents."""
     out: list[dict] = []
     for span in sorted(spans, key=lambda x: x["start"]):
+        end = span["start"] + span["length"]
         if out and span["start"] <= out[-1]["start"] + out[-1]["length"]:
-            end = max(out[-1]["start"] + out[-1]["length"], span["start"] + span["length"])
-            out[-1]["length"] = end - out[-1]["start"]
-            out[-1]["first_doc_id"] = min(out[-1]["first_doc_id"], span["first_doc_id"])
+            out[-1]["length"] = max(out[-1]["start"] + out[-1]["length"], end) - out[-1]["start"]
+            out[-1]["first_doc_id"] = min(out[-1]["first_doc_id"], span["first_doc"])
         else:
-            out.append(dict(span))
+            out.append({"start": span["start"], "length": span["length"], "first_doc_id": span["first_doc"]})
     return out
 
 
@@ -274,45 +322,46 @@ def without_spans(text: bytes, spans: list[dict]) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
+def texts_cut(joined: DataFrame, removed: str, kept: str) -> DataFrame:
+    """Rows (row, spans) with their own spans cut from the text."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "length", "first_doc_id")]))
+        for batch in batches:
+            left, gone = [], []
+            for value, spans in zip(batch["row"].field("text"), batch["spans"].to_pylist()):
+                text = (value.as_py() or "").encode()
+                version = text_version(text) if spans else 0
+                gone.append(joined_spans([x for x in spans or [] if x["version"] == version]))
+                left.append(without_spans(text, gone[-1]))
+                for span in gone[-1]:
+                    if span["first_doc_id"] >= UNNAMED:
+                        span["first_doc_id"] = None
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(gone, kind), pa.array(left, pa.binary())], ["row", "removed", "kept"])
+
+    rows = joined.select("row", "spans")
+    schema = widened(rows.select("row"), "removed array<struct<start: long, length: long, first_doc_id: long>>, kept binary")
+    return rows.mapInArrow(cut, schema).select("row.*", F.col("removed").alias(removed), F.col("kept").alias(kept))
+
+
 def without_repeated_substrings(docs: DataFrame, width: int = WIDTH, removed: str = "removed", kept: str = "kept") -> DataFrame:
     """``docs`` with what is left of each ``text``, in bytes, and the spans removed from it.
 
     Every byte goes that a string of ``width`` bytes covers which also starts in a document with a
     smaller doc_id; strings overlap, and all are judged on the texts as given. ``removed`` lists
     the maximal spans (start, length, first_doc_id) in bytes of the UTF-8 text, ``kept`` holds the
-    other bytes, which may break off inside a character. A null text counts as empty. A null
-    doc_id counts as the largest. Rows that share a doc_id don't repeat each other. ``width`` is
-    above 28. Columns with the names of the new ones are replaced.
+    other bytes, which may break off inside a character. A null text counts as empty. Rows without
+    doc_id follow all others, in the order of a hash of their text. Rows that share a doc_id don't
+    repeat each other. ``width`` is above 28, and every doc_id below UNNAMED. Columns with the
+    names of the new ones are replaced.
     """
-    rows = docs.drop(removed, kept)
-    texts = rows.select(doc_key().alias("doc"), text_version().alias("version"), F.coalesce("text", F.lit("")).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    unnamed = UNNAMED + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    # Both joins below read the same rows in the same partitions, so that texts move only once.
+    texts = docs.drop(removed, kept).select(
+        F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc"), F.struct("*").alias("row"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
     places = shared_segments(anchor_blocks(texts, width, buckets), buckets).groupBy("doc").agg(
         F.flatten(F.collect_list("places")).alias("places"))
-    found = segment_texts(texts.join(places, "doc"), width).withColumns(
-        {"high": F.xxhash64("segment"), "low": F.xxhash64(F.lit(width), "segment")})
-    distinct = found.groupBy("high", "low", "anchor", "segment").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    earliest = earliest_windows(distinct, width)
-    spans = found.select("doc", "version", "start", "high", "low").join(earliest, ["high", "low"]).filter(
-        F.col("first_doc") < F.col("doc")).groupBy("doc", "version").agg(F.collect_list(F.struct(
-            (F.col("start") + F.col("offset")).alias("start"), (F.col("windows") + width - 1).alias("length"),
-            F.col("first_doc").alias("first_doc_id"))).alias("spans"))
-    return cut_texts(rows, spans, removed, kept)
-
-
-def cut_texts(rows: DataFrame, spans: DataFrame, removed: str, kept: str) -> DataFrame:
-    """``rows`` with their ``spans`` (doc, version, spans) joined where they overlap and cut from the text."""
-    keyed = rows.select(doc_key().alias("doc"), text_version().alias("version"), F.struct("*").alias("row"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "length", "first_doc_id")]))
-        for batch in batches:
-            spans = [joined_spans(x or []) for x in batch["spans"].to_pylist()]
-            texts = batch["row"].field("text")
-            left = [without_spans((x.as_py() or "").encode(), own) for x, own in zip(texts, spans)]
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(spans, kind), pa.array(left, pa.binary())], ["row", "removed", "kept"])
-
-    joined = keyed.join(spans, ["doc", "version"], "left").select("row", "spans")
-    schema = widened(joined.select("row"), "removed array<struct<start: long, length: long, first_doc_id: long>>, kept binary")
-    return joined.mapInArrow(cut, schema).select("row.*", F.col("removed").alias(removed), F.col("kept").alias(kept))
+    found = repeated_spans(segment_blocks(texts.join(places, "doc"), width, buckets), width, buckets)
+    spans = found.groupBy("doc").agg(F.collect_list(F.struct("version", "start", "length", "first_doc")).alias("spans"))
+    return texts_cut(texts.join(spans, "doc", "left"), removed, kept)

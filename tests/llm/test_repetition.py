@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from barstats.llm import periodic_runs, repeated_substrings
 from barstats.llm.suffix_array import common_prefixes, eight_bytes, first_owners, suffix_order
@@ -39,9 +40,14 @@ def test_suffixes_are_sorted_and_know_their_common_prefixes():
         assert first_owners(text, starts, owners, depth).tolist() == [first[data[i: i + depth]] for i in starts]
 
 
+def order(doc_id: int | None, text: str | None) -> int:
+    return repeated_substrings.UNNAMED + (xxhash.xxh64_intdigest(text or "", seed=42) >> 2) if doc_id is None else doc_id
+
+
 def kept_by_brute_force(docs: list[tuple[int | None, str | None]], width: int) -> list[bytes]:
     known: dict[bytes, int] = {}
-    keyed = [(repeated_substrings.LAST if i is None else i, (text or "").encode()) for i, text in docs]
+    # Rows without an id come last, by a hash of their text.
+    keyed = [(order(i, text), (text or "").encode()) for i, text in docs]
     for i, text in keyed:
         for at in range(len(text) - width + 1):
             known[text[at: at + width]] = min(known.get(text[at: at + width], i), i)
@@ -72,14 +78,14 @@ def test_repeated_substrings_equal_brute_force(spark, odd_texts, monkeypatch):
     monkeypatch.setattr(repeated_substrings, "ARRAY_BYTES", 3000)
     monkeypatch.setattr(repeated_substrings, "TILE", 1500)
     found = repeated_substrings.without_repeated_substrings(docs_df(spark, odd_texts).repartition(5)).collect()
-    key = lambda row: (row[0] is None, row[0] or 0, row[1] or "", row[2])
+    by_row = lambda row: (row[0] is None, row[0] or 0, row[1] or "", row[2])
     expected = [(i, text, kept) for (i, text), kept in zip(odd_texts, kept_by_brute_force(odd_texts, 50))]
-    assert sorted(((r["doc_id"], r["text"], bytes(r["kept"])) for r in found), key=key) == sorted(expected, key=key)
+    assert sorted(((r["doc_id"], r["text"], bytes(r["kept"])) for r in found), key=by_row) == sorted(expected, key=by_row)
     for r in found:
         text, ends = (r["text"] or "").encode(), [-1] + [s["start"] + s["length"] for s in r["removed"]]
         assert all(s["start"] > end for s, end in zip(r["removed"], ends))
         assert sum(s["length"] for s in r["removed"]) == len(text) - len(r["kept"])
-        assert all(s["first_doc_id"] < (repeated_substrings.LAST if r["doc_id"] is None else r["doc_id"]) for s in r["removed"])
+        assert all(s["first_doc_id"] is None or s["first_doc_id"] < order(r["doc_id"], r["text"]) for s in r["removed"])
 
 
 def runs_by_brute_force(words: list) -> list[tuple[int, int, int]]:
