@@ -35,9 +35,11 @@ TILE = 1 << 20
 #: A segment has at most so many windows.
 MOST_WINDOWS = 200
 #: Bytes of text for each bucket of anchors.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 16 << 20
 #: Segments are cut from texts in lots of this many.
-LOT = 200_000
+LOT = 30_000
+#: A batch of texts is handled in slices of about this many bytes.
+SLICE_BYTES = 12 << 20
 #: Segments are sorted in suffix arrays of about this many bytes, which fit a processor's cache.
 ARRAY_BYTES = 256 << 10
 #: Rows without doc_id are numbered from here on, by a hash of their text.
@@ -117,6 +119,22 @@ def runs_of(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, np.logical_or.reduce([x[1:] != x[:-1] for x in columns])])
 
 
+def anchors_at(text: np.ndarray, begins: np.ndarray, width: int) -> np.ndarray:
+    """The anchors of the windows that start at ``begins``, which rise."""
+    cuts = runs_of(begins // TILE)
+    found = [window_anchors(text[part[0]: part[-1] + width], width)[part - part[0]] for part in np.split(begins, cuts[1:]) if len(part)]
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *found])
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut where their texts fill SLICE_BYTES."""
+    for batch in batches:
+        _, ends = text_bytes(batch["row"].field("text"))
+        cuts = runs_of(ends // SLICE_BYTES)
+        for a, b in zip(cuts, np.r_[cuts[1:], len(ends)]):
+            yield batch.slice(a, b - a)
+
+
 PACKED = {"anchors": 6, "docs": 8, "starts": 5, "windows": 1}
 
 
@@ -128,7 +146,7 @@ def anchor_blocks(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     steps between neighbours.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(slices(batches)):
             text, ends = text_bytes(batch["row"].field("text"))
             starts, windows, anchors = segments(text, ends, width)
             if not len(starts):
@@ -191,7 +209,7 @@ def segment_blocks(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     holds too need no search: they are packed without bytes, in any bucket, as ``found`` in that one.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             text, ends = text_bytes(batch["row"].field("text"))
             begins = np.r_[0, ends[:-1]]
             docs = batch["doc"].to_numpy()
@@ -216,7 +234,7 @@ def segment_blocks(texts: DataFrame, width: int, buckets: int) -> DataFrame:
         first = np.array([earliest.setdefault(data[a:b], doc) for a, b, doc in
                           zip(offsets[:-1].tolist(), offsets[1:].tolist(), docs[row].tolist())], dtype=np.int64)
         found = first < docs[row]
-        bucket = np.where(found, buckets + row % buckets, bucket_of(window_anchors(joined, width)[offsets[:-1]], buckets))
+        bucket = np.where(found, buckets + row % buckets, bucket_of(anchors_at(joined, offsets[:-1], width), buckets))
         by = np.argsort(bucket, kind="stable")
         cuts = runs_of(bucket[by])
         rows = []
@@ -257,7 +275,7 @@ def repeated_spans(blocks: DataFrame, width: int, buckets: int) -> DataFrame:
     def arrays(text, doc, version, start, windows) -> Iterator[pa.RecordBatch]:
         size = windows + width - 1
         begins = np.cumsum(size) - size
-        anchors = window_anchors(text, width)[begins]
+        anchors = anchors_at(text, begins, width)
         order = np.argsort(anchors, kind="stable")
         groups = runs_of(anchors[order])
         # Whole groups, so that equal windows are in one array, but small arrays.

@@ -77,6 +77,8 @@ def test_repeated_substrings_equal_brute_force(spark, odd_texts, monkeypatch):
     monkeypatch.setattr(repeated_substrings, "BUCKET_BYTES", 5000)
     monkeypatch.setattr(repeated_substrings, "ARRAY_BYTES", 3000)
     monkeypatch.setattr(repeated_substrings, "TILE", 1500)
+    monkeypatch.setattr(repeated_substrings, "SLICE_BYTES", 4000)
+    monkeypatch.setattr(repeated_substrings, "LOT", 50)
     found = repeated_substrings.without_repeated_substrings(docs_df(spark, odd_texts).repartition(5)).collect()
     by_row = lambda row: (row[0] is None, row[0] or 0, row[1] or "", row[2])
     expected = [(i, text, kept) for (i, text), kept in zip(odd_texts, kept_by_brute_force(odd_texts, 50))]
