@@ -29,7 +29,7 @@ from barstats.llm.suffix_array import eight_bytes, first_owners
 from barstats.llm.tables import whole_groups, widened
 
 WIDTH = 50
-KEY = 20
+KEY = 16
 #: Texts are hashed in pieces of so many bytes; a segment never crosses from one to the next.
 TILE = 1 << 20
 #: A segment has at most so many windows.
@@ -52,7 +52,6 @@ def window_anchors(text: np.ndarray, width: int) -> np.ndarray:
     words = eight_bytes(text)
     count = len(text) - KEY + 1
     hashes = words[:count] * MIX[0] ^ (words[8: count + 8] * MIX[1] >> np.uint64(7))
-    hashes ^= (words[KEY - 8: count + KEY - 8] * MIX[2]) >> np.uint64(19)
     hashes *= MIX[2]
     hashes ^= hashes >> np.uint64(32)
     hashes *= MIX[0]
@@ -178,7 +177,7 @@ def anchor_blocks(texts: DataFrame, width: int, buckets: int) -> DataFrame:
 
 
 def shared_segments(blocks: DataFrame, buckets: int) -> DataFrame:
-    """(doc, places): starts and windows of the segments whose anchor several documents hold."""
+    """(doc, starts, windows), packed: each text's segments whose anchor several documents hold."""
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["bucket"]):
             columns = {name: [unpacked(x.as_py(), size) for x in table[name]] for name, size in PACKED.items()}
@@ -191,18 +190,34 @@ def shared_segments(blocks: DataFrame, buckets: int) -> DataFrame:
             several = (docs[order[first]] != docs[order[last - 1]]) | (np.minimum.reduceat(windows[order], first) == 0)
             chosen = order[np.repeat(several, last - first) | known[order]]
             chosen = chosen[windows[chosen] > 0]
-            chosen = chosen[np.argsort(docs[chosen], kind="stable")]
-            cuts = runs_of(docs[chosen])
-            offsets = pa.array(np.r_[cuts, len(chosen)].astype(np.int32))
+            # Documents are dealt to as many parts as there are buckets, and gathered there.
+            part = bucket_of(docs[chosen].view(np.uint64) * MIX[0], buckets)
+            by = np.lexsort((docs[chosen], part))
+            chosen, part = chosen[by], part[by]
+            cuts = runs_of(part)
+            rows = [[packed(np.diff(docs[x], prepend=0), 8), packed(starts[x], 5), packed(windows[x], 1)] for x in np.split(chosen, cuts[1:]) if len(x)]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part[cuts]), *(pa.array(x, pa.binary()) for x in zip(*rows))], ["part", "docs", "starts", "windows"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["part"]):
+            docs = np.concatenate([np.cumsum(unpacked(x.as_py(), 8)) for x in table["docs"]])
+            starts, windows = (np.concatenate([unpacked(x.as_py(), n) for x in table[c]]) for c, n in (("starts", 5), ("windows", 1)))
+            order = np.lexsort((starts, docs))
+            cuts = runs_of(docs[order])
+            own = np.split(order, cuts[1:])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[chosen][cuts]), pa.ListArray.from_arrays(offsets, pa.array(starts[chosen] << 8 | windows[chosen]))],
-                ["doc", "places"])
+                [pa.array(docs[order][cuts]), pa.array([packed(starts[x], 5) for x in own]), pa.array([packed(windows[x], 1) for x in own])],
+                ["doc", "starts", "windows"])
 
-    return blocks.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(shared, "doc long, places array<long>")
+    parts = blocks.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
+        shared, "part long, docs binary, starts binary, windows binary")
+    return parts.repartition(buckets, "part").sortWithinPartitions("part").mapInArrow(gather, "doc long, starts binary, windows binary")
 
 
 def segment_blocks(texts: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Segments cut from the texts at their ``places``, packed by the bucket of their anchor.
+    """Segments cut from the texts at their ``starts``, packed by the bucket of their anchor.
 
     Columns: bucket, segments (one after another), and for each its windows, place in ``docs``
     and start. ``docs`` and ``versions`` tell the texts. Segments that an earlier text of the batch
@@ -214,9 +229,9 @@ def segment_blocks(texts: DataFrame, width: int, buckets: int) -> DataFrame:
             begins = np.r_[0, ends[:-1]]
             docs = batch["doc"].to_numpy()
             versions = np.array([text_version(text[a:b]) for a, b in zip(begins, ends)], dtype=np.int64)
-            lengths = np.diff(np.asarray(batch["places"].offsets))
-            places = np.unique(np.c_[np.repeat(np.arange(len(lengths)), lengths), batch["places"].flatten().to_numpy()], axis=0)
-            row, start, windows = places[:, 0], places[:, 1] >> 8, places[:, 1] & 255
+            sizes = [len(x.as_py()) for x in batch["windows"]]
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            start, windows = (np.concatenate([unpacked(x.as_py(), n) for x in batch[c]]) for c, n in (("starts", 5), ("windows", 1)))
             # Rows that share a doc_id share their places, which one of the texts may not have.
             held = begins[row] + start + windows + width - 1 <= ends[row]
             order = np.flatnonzero(held)[np.argsort(docs[row[held]], kind="stable")]
@@ -369,7 +384,7 @@ def without_repeated_substrings(docs: DataFrame, width: int = WIDTH, removed: st
     the maximal spans (start, length, first_doc_id) in bytes of the UTF-8 text, ``kept`` holds the
     other bytes, which may break off inside a character. A null text counts as empty. Rows without
     doc_id follow all others, in the order of a hash of their text. Rows that share a doc_id don't
-    repeat each other. ``width`` is above 28, and every doc_id below UNNAMED. Columns with the
+    repeat each other. ``width`` is at least KEY, and every doc_id below UNNAMED. Columns with the
     names of the new ones are replaced.
     """
     unnamed = UNNAMED + F.shiftrightunsigned(F.xxhash64("text"), 2)
@@ -378,8 +393,7 @@ def without_repeated_substrings(docs: DataFrame, width: int = WIDTH, removed: st
         F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc"), F.struct("*").alias("row"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
-    places = shared_segments(anchor_blocks(texts, width, buckets), buckets).groupBy("doc").agg(
-        F.flatten(F.collect_list("places")).alias("places"))
-    found = repeated_spans(segment_blocks(texts.join(places, "doc"), width, buckets), width, buckets)
+    shared = shared_segments(anchor_blocks(texts, width, buckets), buckets)
+    found = repeated_spans(segment_blocks(texts.join(shared, "doc"), width, buckets), width, buckets)
     spans = found.groupBy("doc").agg(F.collect_list(F.struct("version", "start", "length", "first_doc")).alias("spans"))
     return texts_cut(texts.join(spans, "doc", "left"), removed, kept)
