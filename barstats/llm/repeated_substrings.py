@@ -257,7 +257,7 @@ def segment_blocks(texts: DataFrame, width: int, buckets: int) -> DataFrame:
             known = bool(found[part[0]])
             texts, index = np.unique(row[part], return_inverse=True)
             rows.append((int(bucket[part[0]] % buckets), known, b"" if known else b"".join(data[offsets[i]: offsets[i + 1]] for i in part),
-                         packed(windows[part], 1), packed(index, 4), packed(start[part], 5), docs[texts].tobytes(), versions[texts].tobytes(),
+                         packed(windows[part], 1), packed(index, 4), packed(start[part], 5), packed(np.diff(docs[texts], prepend=0), 8), packed(versions[texts], 5),
                          first[part].tobytes() if known else b""))
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], SEGMENT_BLOCKS)
 
@@ -284,7 +284,7 @@ def repeated_spans(blocks: DataFrame, width: int, buckets: int) -> DataFrame:
 
     def unpack(pack: dict) -> tuple[np.ndarray, ...]:
         row = unpacked(pack["rows"], 4)
-        return (np.frombuffer(pack["docs"], dtype=np.int64)[row], np.frombuffer(pack["versions"], dtype=np.int64)[row],
+        return (np.cumsum(unpacked(pack["docs"], 8))[row], unpacked(pack["versions"], 5)[row],
                 unpacked(pack["starts"], 5), unpacked(pack["windows"], 1))
 
     def arrays(text, doc, version, start, windows) -> Iterator[pa.RecordBatch]:
@@ -331,7 +331,7 @@ def repeated_spans(blocks: DataFrame, width: int, buckets: int) -> DataFrame:
 
 def text_version(text: np.ndarray | bytes) -> int:
     """Tells apart the texts of rows that share a doc_id."""
-    return xxhash.xxh64_intdigest(text) - 2**63
+    return xxhash.xxh64_intdigest(text) >> 24
 
 
 def joined_spans(spans: list[dict]) -> list[dict]:
