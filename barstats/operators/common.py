@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barstats.sources.store import checkpoint_dir
+from barstats.sources.scratch import checkpoint_dir
 
 # A per-contract table is broadcast only below this many rows; beyond it the join is
 # left to a shuffle join (with AQE skew handling) instead.

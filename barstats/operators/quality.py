@@ -12,6 +12,9 @@ day-level table, so no task ever holds a contract's whole history.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +28,21 @@ ERROR_CHECKS = ("CONTAINMENT", "HIGH_LOW", "NULL_TIME", "PRICE_BOUNDS", "VOLUME"
 WARNING_CHECKS = ("DUPLICATES", "GAPS", "NULLS")
 
 
+def bar_faults(settings: Settings = DEFAULT) -> F.Column:
+    """The errors that a single bar has, sorted; comparisons with null find none."""
+    low, high = F.lit(settings.price_min), F.lit(settings.price_max)
+    outside = [(F.col(c) < low) | (F.col(c) > high) for c in PRICES]
+    apart = [(F.col(c) > F.col("high")) | (F.col(c) < F.col("low")) for c in ("open", "close")]
+    faults = {
+        "CONTAINMENT": (apart[0].eqNullSafe(True) | apart[1].eqNullSafe(True)) & settings.check_containment,
+        "HIGH_LOW": (F.col("high") < F.col("low")) & settings.check_high_low,
+        "NULL_TIME": F.col("ts_local").isNull(),
+        "PRICE_BOUNDS": reduce(or_, [c.eqNullSafe(True) for c in outside]),
+        "VOLUME": F.col("volume") < F.lit(settings.min_volume),
+    }
+    return F.array_compact(F.array(*[F.when(found, F.lit(name)) for name, found in faults.items()]))
+
+
 def value_profile(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per contract: row count, null counts, price extremes and rule-breaking counts."""
     lo, hi = F.lit(settings.price_min), F.lit(settings.price_max)

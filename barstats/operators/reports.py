@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barstats.functions.expr import ordinal, pct, percentile_at
-from barstats.operators.daily import per_weekday, weekday_class_counts_wide
+from barstats.operators.daily import per_weekday, weekday_class_counts_wide, weekday_class_table
+from barstats.operators.sessions import dominant_session, dominant_session_share
 from barstats.settings import DAY_CLASSES, DEFAULT, SESSION_NAMES, WEEKDAYS, Settings
 
 
@@ -107,17 +108,39 @@ def executive_summary(classified: DataFrame) -> DataFrame:
     )
 
 
-def key_insights(weekday_table: DataFrame, dominant_share: DataFrame, correlations: DataFrame,
-                 day_correlations: DataFrame) -> DataFrame:
-    """Best weekday for STRONG days, most often dominant session, strongest correlation."""
-    wk = weekday_table.where(F.col("total") > 0).select(
+def best_weekday(weekday_table: DataFrame) -> DataFrame:
+    """(contract, b): the weekday with the largest share ``p`` of STRONG days; ties go to the earlier one."""
+    return weekday_table.where(F.col("total") > 0).select(
         "contract", "weekday", (F.col("strong") / F.col("total") * F.lit(100.0)).alias("p"),
         ordinal("weekday", WEEKDAYS).alias("o"),
     ).groupBy("contract").agg(F.min_by(F.struct("weekday", "p"), F.struct(-F.col("p"), F.col("o"))).alias("b"))
-    ses = dominant_share.groupBy("contract").agg(
+
+
+def top_session(dominant_share: DataFrame) -> DataFrame:
+    """(contract, s): the session that dominates most days, with its share ``pct``."""
+    return dominant_share.groupBy("contract").agg(
         F.min_by(F.struct("session", "pct"),
                  F.struct(-F.col("n_days"), ordinal("session", SESSION_NAMES))).alias("s")
     )
+
+
+def contract_report(classified: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One row per contract: its span and classes of days, best weekday, top session and latest class."""
+    latest = classified.groupBy("contract").agg(F.max_by("day_class", "trade_date").alias("latest_class"))
+    return (
+        executive_summary(classified)
+        .join(best_weekday(weekday_class_table(classified)), "contract", "left")
+        .join(top_session(dominant_session_share(dominant_session(sessions))), "contract", "left")
+        .join(latest, "contract")
+        .select("contract", "first_date", "last_date", "n_days", "strong_days", "intermediate_days", "sideways_days", "outliers",
+                "range_mean", "range_max", F.col("b.weekday").alias("best_weekday"), F.col("s.session").alias("top_session"), "latest_class")
+    )
+
+
+def key_insights(weekday_table: DataFrame, dominant_share: DataFrame, correlations: DataFrame,
+                 day_correlations: DataFrame) -> DataFrame:
+    """Best weekday for STRONG days, most often dominant session, strongest correlation."""
+    wk, ses = best_weekday(weekday_table), top_session(dominant_share)
     pair_order = [f"{a}-{b}" for a, b in (("ASIA", "EUROPE"), ("EUROPE", "NY"), ("ASIA", "NY"))]
     day_order = [f"{s}-DAY" for s in SESSION_NAMES]
     labels = pair_order + day_order

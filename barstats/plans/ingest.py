@@ -15,9 +15,10 @@ from barstats.operators.common import keep_contracts
 from barstats.operators.enrich import enrich_bars
 from barstats.operators.quality import findings, time_profile, value_profile, verdicts
 from barstats.settings import DEFAULT, Settings
-from barstats.sources.bars import corrupt_lines, parse_bar_lines
+from barstats.sources.bars import corrupt_lines, line_counts, parse_bar_lines
 from barstats.sources.export import export_csv
-from barstats.sources.store import checkpoint_dir, read_bar_store, write_bar_store
+from barstats.sources.scratch import checkpoint_dir, scratch_dir
+from barstats.sources.store import read_bar_store, write_bar_store
 from barstats.operators.quality import dataset_summary
 
 
@@ -26,6 +27,8 @@ class Ingested:
     verdicts: DataFrame
     bars: DataFrame
     findings: DataFrame
+    #: Lines and corrupt lines of each text file, by contract.
+    lines: DataFrame | None = None
 
 
 def profiles(raw: DataFrame, settings: Settings, to_store: bool) -> tuple[DataFrame, DataFrame]:
@@ -60,8 +63,15 @@ def ingest_history(raw: DataFrame, settings: Settings = DEFAULT, to_store: bool
 
 
 def ingest_lines(lines: DataFrame, settings: Settings = DEFAULT, to_store: bool = False) -> Ingested:
-    """Raw export lines: parse, then validate; a corrupt line is one more error."""
+    """Raw export lines: parse, then validate; a corrupt line is one more error.
+
+    ``to_store`` parses each line once and saves the result, which all of the steps then read.
+    """
     parsed = parse_bar_lines(lines)
+    if to_store:
+        path = scratch_dir(lines.sparkSession, "parsed")
+        parsed.write.parquet(path)
+        parsed = lines.sparkSession.read.schema(parsed.schema).parquet(path)
     n_corrupt = corrupt_lines(parsed)
     corrupt = n_corrupt.select("contract", F.lit("CORRUPT_LINES").alias("check"))
     good = parsed.where(~F.col("corrupt")).drop("corrupt")
@@ -74,7 +84,7 @@ def ingest_lines(lines: DataFrame, settings: Settings = DEFAULT, to_store: bool
     )
     v = v.unionByName(missing)
     accepted = keep_contracts(good, v.where(F.col("accepted")))
-    return Ingested(v, enrich_bars(accepted, settings), findings(profile, timing, settings, n_corrupt))
+    return Ingested(v, enrich_bars(accepted, settings), findings(profile, timing, settings, n_corrupt), line_counts(parsed))
 
 
 def store_ingested(ing: Ingested, store: str | None = None, findings: str | None = None,

@@ -400,7 +400,7 @@ streakp AS (SELECT contract, pattern, outcome, n, hits, {_rnd('hits * 100.0 / n'
 
 POST_STREAK_PROBABILITIES_SQL = _with(_CLASSIFIED + _STREAKS, "SELECT * FROM streakp")
 
-RULE_BOOK_SQL = _with(_SESSIONS + _FOLLOW.replace("{MED}", "m.med_sel") + _STREAKS + f"""
+_RULES = _FOLLOW.replace("{MED}", "m.med_sel") + _STREAKS + f"""
 , wp AS (
   SELECT contract, weekday, wno,
     coalesce({_rnd('strong / NULLIF(total, 0) * 100', 1)}, 0.0) AS ps,
@@ -419,7 +419,9 @@ rules AS (
   UNION ALL
   SELECT contract, CASE pattern WHEN 'AFTER_2_SIDEWAYS' THEN 7 ELSE 8 END, 'STREAK', pattern, outcome, probability,
     CASE pattern WHEN 'AFTER_2_SIDEWAYS' THEN 'EXPECT_EXPANSION' ELSE 'EXPECT_CONSOLIDATION' END, 65.0
-  FROM streakp WHERE probability >= 50)""", """
+  FROM streakp WHERE probability >= 50)"""
+
+RULE_BOOK_SQL = _with(_SESSIONS + _RULES, """
 SELECT contract, row_number() OVER (PARTITION BY contract ORDER BY ord)::INT AS rule_no, kind, condition, prediction,
   probability, CASE WHEN probability >= high_at THEN 'HIGH' ELSE 'MEDIUM' END AS confidence, tactic
 FROM rules""")
@@ -794,6 +796,95 @@ SELECT contract, month_start,
 FROM m""")
 
 
+_TICKS = """
+, tick AS (
+  SELECT contract, arg_max(tick_size, entry_id) AS tick_size FROM tick_sizes WHERE tick_size > 0 GROUP BY contract)"""
+
+VOLUME_PROFILE_SQL = _with(_BARS + _TICKS, """
+, spans AS (
+  SELECT contract, tick_size, volume, floor(low / tick_size + 0.5)::BIGINT AS a, floor(high / tick_size + 0.5)::BIGINT AS b
+  FROM bars JOIN tick USING (contract) WHERE low IS NOT NULL AND high IS NOT NULL AND volume <> 0),
+levels AS (SELECT *, unnest(generate_series(a, b)) AS level FROM spans)
+SELECT contract, level, level * any_value(tick_size) AS price, sum(volume / (b - a + 1)) AS volume, count(*)::BIGINT AS n_bars
+FROM levels GROUP BY contract, level""")
+
+PRICE_GAPS_SQL = _with(_BARS + _TICKS, """
+, one AS (
+  SELECT * FROM bars JOIN tick USING (contract)
+  QUALIFY row_number() OVER (PARTITION BY contract, ts_local ORDER BY line_no DESC, close DESC NULLS LAST, open DESC NULLS LAST) = 1),
+jumps AS (
+  SELECT contract, session,
+    floor((open - lag(close) OVER (PARTITION BY contract ORDER BY ts_local)) / tick_size + 0.5)::BIGINT AS ticks
+  FROM one)
+SELECT contract, session, ticks, count(*)::BIGINT AS n_steps,
+  count(*) / sum(count(*)) OVER (PARTITION BY contract, session) * 100 AS pct
+FROM jumps WHERE ticks IS NOT NULL GROUP BY contract, session, ticks""")
+
+PAIR_LEAD_LAG_SQL = _with(_BARS, f"""
+, closes AS (
+  SELECT contract, date_trunc('hour', ts_local)::TIMESTAMP AS h, last(close ORDER BY ts_local, line_no, close) AS close
+  FROM bars WHERE close IS NOT NULL GROUP BY 1, 2),
+hourly AS (
+  SELECT a.contract, a.h, a.close - b.close AS move
+  FROM closes a JOIN closes b ON b.contract = a.contract AND b.h = a.h - INTERVAL 1 HOUR),
+lags AS (SELECT unnest(generate_series(-3, 3))::INT AS lag)
+SELECT pair_id, contract_a, contract_b, lag, count(*)::BIGINT AS n, {_pearson('a.move', 'b.move')} AS r
+FROM contract_pairs CROSS JOIN lags
+JOIN hourly a ON a.contract = contract_a JOIN hourly b ON b.contract = contract_b AND b.h = a.h + lag * INTERVAL 1 HOUR
+GROUP BY pair_id, contract_a, contract_b, lag""")
+
+SALVAGE_CONTRACTS_SQL = """
+SELECT * FROM (
+  SELECT contract, line_no, ts_local, open, high, low, close, volume, list_filter([
+    CASE WHEN open > high OR open < low OR close > high OR close < low THEN 'CONTAINMENT' END,
+    CASE WHEN high < low THEN 'HIGH_LOW' END,
+    CASE WHEN ts_local IS NULL THEN 'NULL_TIME' END,
+    CASE WHEN least(open, high, low, close) < 1000 OR greatest(open, high, low, close) > 50000 THEN 'PRICE_BOUNDS' END,
+    CASE WHEN volume < 0 THEN 'VOLUME' END], lambda x: x IS NOT NULL) AS reasons
+  FROM bar_history) WHERE len(reasons) > 0"""
+
+# One row per contract: span and classes of its days, best weekday, top session and latest class.
+_REPORT = """
+, bestw AS (
+  SELECT contract, weekday AS best_weekday FROM wcounts WHERE total > 0
+  QUALIFY row_number() OVER (PARTITION BY contract ORDER BY strong * 1.0 / total DESC, wno) = 1),
+widest AS (
+  SELECT contract, session, CASE session WHEN 'ASIA' THEN 0 WHEN 'EUROPE' THEN 1 ELSE 2 END AS sno
+  FROM sessions WHERE session_range IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY contract, trade_date ORDER BY session_range DESC, sno) = 1),
+tops AS (
+  SELECT contract, session AS top_session FROM widest GROUP BY contract, session, sno
+  QUALIFY row_number() OVER (PARTITION BY contract ORDER BY count(*) DESC, sno) = 1),
+report AS (
+  SELECT contract, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*)::BIGINT AS n_days,
+    count_if(day_class = 'STRONG')::BIGINT AS strong_days, count_if(day_class = 'INTERMEDIATE')::BIGINT AS intermediate_days,
+    count_if(day_class = 'SIDEWAYS')::BIGINT AS sideways_days, count_if(is_outlier)::BIGINT AS outliers,
+    avg(day_range) AS range_mean, max(day_range) AS range_max, any_value(best_weekday) AS best_weekday,
+    any_value(top_session) AS top_session, arg_max(day_class, trade_date) AS latest_class
+  FROM classified LEFT JOIN bestw USING (contract) LEFT JOIN tops USING (contract) GROUP BY contract)"""
+
+REPORT_REQUESTED_CONTRACTS_SQL = _with(_SESSIONS + _REPORT, """
+SELECT contract, report.n_days IS NOT NULL AS in_store, report.* EXCLUDE (contract)
+FROM (SELECT contract_a AS contract FROM contract_pairs UNION SELECT contract_b FROM contract_pairs)
+LEFT JOIN report USING (contract)""")
+
+REPORT_EXPORT_FILES_SQL = _with(_FILE_BARS + _SESSIONS[len(_BARS):] + _REPORT + _RULES, """
+SELECT contract, report.n_days IS NOT NULL AS accepted, n_lines, n_corrupt, report.* EXCLUDE (contract, latest_class),
+  CASE WHEN report.n_days IS NOT NULL THEN coalesce(n_rules, 0) END AS n_rules
+FROM (SELECT contract, count(*)::BIGINT AS n_lines, count_if(corrupt)::BIGINT AS n_corrupt FROM parsed GROUP BY contract)
+LEFT JOIN report USING (contract)
+LEFT JOIN (SELECT contract, count(*)::BIGINT AS n_rules FROM rules GROUP BY contract) USING (contract)""")
+
+LIVE_BOARD_SQL = _with(_SESSIONS + _WALK[len(_DAYS):], """
+SELECT contract, trade_date, arg_max(b.session, b.ts_local) AS session, any_value(d.close) AS last_price,
+  any_value(d.day_range) AS day_range, any_value(d.change) AS change, any_value(d.direction) AS direction,
+  any_value(d.volume) AS volume, any_value(asia_range) AS asia_range, any_value(europe_range) AS europe_range,
+  any_value(ny_range) AS ny_range, any_value(t1) AS t1, any_value(t2) AS t2, any_value(wf.day_class) AS day_class
+FROM days d JOIN wf USING (contract, trade_date) JOIN piv USING (contract, trade_date) JOIN bars b USING (contract)
+WHERE trade_date = (SELECT max(trade_date) FROM days m WHERE m.contract = d.contract)
+GROUP BY contract, trade_date""")
+
+
 def all_sql() -> dict[str, str]:
     """Every statement above, keyed by the query it states."""
     out = {}

@@ -15,10 +15,13 @@ from barstats.operators import contracts as C
 from barstats.operators import daily as D
 from barstats.operators import patterns as P
 from barstats.operators import monthly as M
+from barstats.operators import leadlag as L
 from barstats.operators import quality as V
 from barstats.operators import reports as R
 from barstats.operators import sessions as N
+from barstats.operators import ticks as T
 from barstats.operators import walkforward as W
+from barstats.plans import deliveries
 from barstats.plans import jobs as J
 from barstats.plans.ingest import Ingested, accepted_bars, ingest_history, ingest_lines, store_ingested
 from barstats.sources.bars import (
@@ -27,9 +30,11 @@ from barstats.sources.bars import (
     read_bar_lines,
     read_contract_pairs,
     read_forecast_requests,
+    read_tick_sizes,
     table_path,
 )
-from barstats.sources.store import checkpoint_dir, merge_into_store, read_bar_store, scratch_dir
+from barstats.sources.scratch import checkpoint_dir, scratch_dir
+from barstats.sources.store import merge_into_store, read_bar_store
 
 
 # ---- shared inputs ---------------------------------------------------------------
@@ -81,6 +86,10 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_forecast_requests(spark, table_path(data_dir, "forecast_requests"))
 
 
+def tick_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_tick_sizes(spark, table_path(data_dir, "tick_sizes"))
+
+
 # ---- sources, validation and enrichment --------------------------------------------
 
 def parse_bar_files(spark, data_dir):
@@ -385,6 +394,20 @@ def key_insights(spark, data_dir):
     )
 
 
+# ---- ticks and hours ---------------------------------------------------------------
+
+def volume_profile(spark, data_dir):
+    return T.volume_profile(bars(spark, data_dir), tick_sizes(spark, data_dir))
+
+
+def price_gaps(spark, data_dir):
+    return T.price_gaps(bars(spark, data_dir), tick_sizes(spark, data_dir))
+
+
+def pair_lead_lag(spark, data_dir):
+    return L.pair_lead_lag(shared(L.hourly_moves(bars(spark, data_dir))), pairs(spark, data_dir))
+
+
 # ---- walk-forward ------------------------------------------------------------------
 
 def walk_forward_classes(spark, data_dir):
@@ -461,6 +484,26 @@ def merge_bar_store(spark, data_dir):
     return read_bar_store(spark, store)
 
 
+def report_requested_contracts(spark, data_dir):
+    """Report on every contract that the pairs name, from a store of the accepted bars."""
+    work = scratch_dir(spark, "report-requested")
+    store_ingested(ingest_history(raw_bars(spark, data_dir)), store=f"{work}/store")
+    named = pairs(spark, data_dir).select(F.explode(F.array("contract_a", "contract_b")).alias("contract"))
+    return deliveries.report_requested(spark, f"{work}/store", named, f"{work}/out")
+
+
+def report_export_files(spark, data_dir):
+    """From landed export files to an overview row per file, with every table behind it written."""
+    work = scratch_dir(spark, "report-files")
+    return deliveries.report_files(read_bar_lines(spark, table_path(data_dir, "bar_files")), f"{work}/store", f"{work}/out")
+
+
+def salvage_contracts(spark, data_dir):
+    """The bad bars of all contracts with their faults; all others are stored for analysis."""
+    work = scratch_dir(spark, "salvage")
+    return deliveries.salvage(raw_bars(spark, data_dir), f"{work}/store", f"{work}/quarantine")
+
+
 def full_analysis(spark, data_dir):
     """Both sources into one store, then every job; returns the manifest of tables written."""
     work = scratch_dir(spark, "full-analysis")

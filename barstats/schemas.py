@@ -70,6 +70,36 @@ CONTRACT_PAIRS = StructType(
     ]
 )
 
+TICK_SIZES = StructType(
+    [
+        StructField("entry_id", LongType()),
+        StructField("contract", StringType()),
+        StructField("tick_size", DoubleType()),
+    ]
+)
+
+DAYS = StructType(
+    [
+        StructField("contract", StringType()),
+        StructField("trade_date", DateType()),
+        StructField("open", DoubleType()),
+        StructField("high", DoubleType()),
+        StructField("low", DoubleType()),
+        StructField("close", DoubleType()),
+        StructField("volume", LongType()),
+        StructField("bar_range_sum", DoubleType()),
+        StructField("n_bars", LongType()),
+        StructField("day_range", DoubleType()),
+        StructField("change", DoubleType()),
+        StructField("change_pct", DoubleType()),
+        StructField("direction", StringType()),
+        StructField("volatility", DoubleType()),
+        StructField("weekday", StringType()),
+        StructField("day_class", StringType()),
+        StructField("is_outlier", BooleanType()),
+    ]
+)
+
 PREDICTION = StructType(
     [
         StructField("kind", StringType()),

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barstats.schemas import BAR_LINES, CONTRACT_PAIRS, FORECAST_REQUESTS, RAW_BARS
+from barstats.schemas import BAR_LINES, CONTRACT_PAIRS, FORECAST_REQUESTS, RAW_BARS, TICK_SIZES
 
 # Field layouts of an export line: a decimal number written with a point, an integer, and
 # the yyyyMMdd HHmmss timestamp. Fields may be padded with spaces or tabs; numbers may be empty.
@@ -47,6 +47,11 @@ def read_contract_pairs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CONTRACT_PAIRS).parquet(path)
 
 
+def read_tick_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """Smallest price steps as entered by hand: entry_id, contract, tick_size."""
+    return spark.read.schema(TICK_SIZES).parquet(path)
+
+
 def read_export_files(spark: SparkSession, paths) -> DataFrame:
     """Export text files as (file_name, line_no, line), numbering lines from 1.
 
@@ -124,13 +129,14 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_counts(parsed: DataFrame) -> DataFrame:
+    """Lines and corrupt lines per contract (file); empty lines don't count."""
+    return parsed.groupBy("contract").agg(F.count("*").alias("n_lines"), F.count_if("corrupt").alias("n_corrupt"))
+
+
 def corrupt_lines(parsed: DataFrame) -> DataFrame:
     """Count of corrupt lines per contract (file), only where there is at least one."""
-    return (
-        parsed.groupBy("contract")
-        .agg(F.count_if("corrupt").alias("n_corrupt"))
-        .where(F.col("n_corrupt") > 0)
-    )
+    return line_counts(parsed).where(F.col("n_corrupt") > 0).select("contract", "n_corrupt")
 
 
 def union_contracts(frames: dict) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 from barstats.operators.daily import DAY_COLUMNS, ohlcv_aggregates, with_change
@@ -56,6 +57,7 @@ SESSION_STATE = StructType(
         StructField("open", DoubleType()), StructField("high", DoubleType()), StructField("low", DoubleType()),
         StructField("close", DoubleType()), StructField("volume", LongType()),
         StructField("bar_range_sum", DoubleType()), StructField("n_bars", LongType()),
+        StructField("last_ts", TimestampNTZType()),
     ]
 )
 TIMING_STATE = StructType([StructField("ts_us", ArrayType(LongType())), StructField("counts", ArrayType(LongType()))])
@@ -91,7 +93,8 @@ def start_daily(stream: DataFrame, out: str, checkpoint: str, available_now: boo
 
 def start_sessions(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                    settings: Settings = DEFAULT):
-    s = enrich_bars(stream, settings).groupBy("contract", "trade_date", "session").agg(*ohlcv_aggregates())
+    s = enrich_bars(stream, settings).groupBy("contract", "trade_date", "session").agg(
+        *ohlcv_aggregates(), F.max("ts_local").alias("last_ts"))
     return _start(s, out, checkpoint, available_now)
 
 
@@ -223,6 +226,10 @@ def current_days(spark: SparkSession, out: str, settings: Settings = DEFAULT) ->
 
 
 def current_sessions(spark: SparkSession, out: str, settings: Settings = DEFAULT) -> DataFrame:
+    return session_state(spark, out, settings).select(*SESSION_COLUMNS)
+
+
+def session_state(spark: SparkSession, out: str, settings: Settings) -> DataFrame:
     state = latest(spark, f"{out}/sessions", SESSION_STATE, ["contract", "trade_date", "session"])
     s = with_change(state, "session_range")
-    return s.join(_accepted(spark, out, settings), "contract", "left_semi").select(*SESSION_COLUMNS)
+    return s.join(_accepted(spark, out, settings), "contract", "left_semi")

@@ -10,7 +10,7 @@ import pytest
 from barstats.plans import sql, tables
 from tests.compare import differences
 
-INPUTS = ("bar_history", "bar_files", "forecast_requests", "contract_pairs")
+INPUTS = ("bar_history", "bar_files", "forecast_requests", "contract_pairs", "tick_sizes")
 # Queries stated in SQL whose Spark side is a library function of (spark, data_dir).
 NAMES = sorted(n for n in sql.all_sql() if hasattr(tables, n))
 
