@@ -1,10 +1,11 @@
-"""License notices in texts: fixed phrases, and lines that contain most of a known notice.
-
-Notices are found by an exact set-similarity join of lines with templates. Tokens are ordered by
-their frequency in all lines, rarest first. A line that holds enough of a template must share one
-of the template's rarest tokens (prefix filter), must have as many tokens as are needed (length
-filter), and must have enough of them left from the first shared one on (positional filter).
-Only DataFrame functions are used.
+"""License notices in texts: fixed phrases, and passages that contain most of a known notice.
+
+Notices are found by an exact set-similarity join of text blocks with templates. Blocks are
+overlapping runs of words, long enough that every notice lies in one, however its lines are
+wrapped. Tokens are ordered by their frequency in all blocks, rarest first. A block that holds
+enough of a template must share one of the template's rarest tokens (prefix filter), must have as
+many tokens as are needed (length filter), and must have enough of them left from the first shared
+one on (positional filter). Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ TEMPLATES = [
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("cc0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -46,23 +49,30 @@ def strings(values: list[str]) -> Column:
     return F.array(*map(F.lit, values))
 
 
-def lines_with(docs: DataFrame, tokens: list[str]) -> DataFrame:
-    """(doc_id, version, tokens): which of ``tokens`` each line holds, in their order."""
-    line = F.explode(F.split("text", "\n")).alias("line")
-    words = F.split(F.translate("line", UPPER, LOWER), BETWEEN)
-    return docs.select("doc_id", "version", line).select(
-        "doc_id", "version", F.array_intersect(strings(tokens), words).alias("tokens")).filter(F.size("tokens") > 0)
+def blocks_with(docs: DataFrame, tokens: list[str], words: int) -> DataFrame:
+    """(doc_id, version, tokens): which of ``tokens`` each block holds, in their order.
+
+    A text is cut after every ``words`` words, and each piece makes a block with the next one.
+    """
+    pieces = F.regexp_extract_all("text", F.lit(f"((?:{WORD}+(?:{BETWEEN}+)?){{1,{words}}}+)"))
+    held = F.transform(pieces, lambda piece: F.array_intersect(
+        strings(tokens), F.split(F.translate(piece, UPPER, LOWER), BETWEEN)))
+    cut = docs.select("doc_id", "version", held.alias("held"))
+    block = F.transform("held", lambda own, i: F.array_intersect(
+        strings(tokens), F.array_union(own, F.coalesce(F.get("held", i + 1), F.array().cast("array<string>")))))
+    return cut.select("doc_id", "version", F.explode(F.filter(block, lambda x: F.size(x) > 0)).alias("tokens"))
 
 
 def notices(docs: DataFrame, templates: list[tuple[str, str]], containment: float) -> DataFrame:
-    """(doc_id, version, notices, containment) of the documents with a line that holds a template.
+    """(doc_id, version, notices, containment) of the documents with a block that holds a template.
 
-    A line holds a template if it has at least the share ``containment`` of its words.
+    A block holds a template if it has at least the share ``containment`` of its words.
     """
     spark = docs.sparkSession
     known = [(label, template_tokens(text)) for label, text in templates]
     vocabulary = sorted({token for _, tokens in known for token in tokens})
-    counts = {r["token"]: r["count"] for r in lines_with(docs, vocabulary).select(
+    longest = max((len(text.split()) for _, text in templates), default=1)
+    counts = {r["token"]: r["count"] for r in blocks_with(docs, vocabulary, longest).select(
         F.explode("tokens").alias("token")).groupBy("token").count().collect()}
     ordered = sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))
     rows = []
@@ -72,9 +82,9 @@ def notices(docs: DataFrame, templates: list[tuple[str, str]], containment: floa
         rows += [(token, label, tokens, need, len(tokens) - place) for place, token in enumerate(tokens[: len(tokens) - need + 1])]
     index = spark.createDataFrame(rows, "token string, label string, template array<string>, need int, rest int")
     prefixes = sorted({row[0] for row in rows})
-    lines = lines_with(docs, ordered).filter(
+    blocks = blocks_with(docs, ordered, longest).filter(
         (F.size("tokens") >= min(row[3] for row in rows)) & F.arrays_overlap("tokens", strings(prefixes)))
-    pairs = lines.select("*", F.posexplode("tokens").alias("place", "token")).join(F.broadcast(index), "token").filter(
+    pairs = blocks.select("*", F.posexplode("tokens").alias("place", "token")).join(F.broadcast(index), "token").filter(
         (F.size("tokens") >= F.col("need"))
         & (F.least("rest", F.size("tokens") - F.col("place")) >= F.col("need")))
     shared = F.size(F.array_intersect("tokens", "template"))
@@ -101,7 +111,7 @@ def license_scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     Columns: doc_id, n_words, n_base (places of all PHRASES), first_word and last_word (smallest
     and largest start of one, in words from 0, else null), base_labels (of phrases), labels (of
-    templates too), score (largest share of a template in a line, 1 with a phrase, else 0).
+    templates too), score (largest share of a template in a block, 1 with a phrase, else 0).
     Labels are distinct, sorted and joined by commas. Only A-Z are lower-cased. A null text
     counts as empty. Repeated rows each have a row; a null doc_id stays null. Other columns of
     ``docs`` are not read.

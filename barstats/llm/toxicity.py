@@ -5,8 +5,8 @@ written for letters. An Aho-Corasick automaton then finds all terms at once. The
 weight of the terms found, less that of harmless phrases around them, against the length.
 
 Terms are whole words or word beginnings. A short built-in list is completed from labelled
-texts: of the terms that occur almost only in toxic ones, those are taken that explain the most
-toxic texts which no earlier term explains.
+texts by all words that occur almost only in toxic ones. Of the word beginnings that do, those are
+taken that explain the most toxic texts which no earlier term explains.
 """
 
 from __future__ import annotations
@@ -126,7 +126,8 @@ def labelled(docs: DataFrame, labels: DataFrame, column: str, sample: int) -> Da
 def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
     """A lexicon from ``labels`` (doc_id, toxic 0/1) and their texts in ``docs``.
 
-    Reads at most ``sample`` labelled texts; all that reaches the driver is bounded by it.
+    Reads at most ``sample`` labelled texts and weighs the MOST_TERMS most frequent terms; all that
+    reaches the driver is bounded by these.
     Without labels the built-in insults are the lexicon.
     """
     texts = saved(labelled(docs, labels, "toxic", sample), "labelled")
@@ -153,6 +154,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> L
     # An insult that no labelled text holds weighs as much as the clearest term.
     clearest = max(odds.values(), default=1.0)
     weights = {f" {word} ": odds.get(f" {word} ", clearest) for word in INSULTS} | {
+        term: weight for term, weight in odds.items() if term.endswith(" ")} | {
         term: odds[term] for term in explaining(texts, list(odds))}
     lexicon = Lexicon(weights)
     found = texts.select(lexicon.density(texts["text"]), F.col("label").cast("double")).collect()
@@ -192,7 +194,8 @@ def best_cut(found: np.ndarray) -> float:
     # A cut before row i misses the toxic rows before it and accuses the clean ones from it on.
     errors = np.r_[0, np.cumsum(label == 1)] + np.r_[np.cumsum((label == 0)[::-1])[::-1], 0]
     edges = np.r_[0, values, values[-1] * 2]
-    cuts = (edges[:-1] + edges[1:]) / 2
+    # Nearer to the clean side: a new text may hold one term where the labelled ones hold several.
+    cuts = edges[:-1] + (edges[1:] - edges[:-1]) / 8
     usable = (edges[1:] > edges[:-1]) & (cuts > 0)
     return float(cuts[usable][np.argmin(errors[usable])]) if usable.any() else Lexicon.toxic_density
 

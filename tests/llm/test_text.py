@@ -11,11 +11,13 @@ from zlib import crc32
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barstats.llm import (
     licenses, packing, quality, repeated_lines, simhash, token_counts, toxicity, word_encoding)
 from barstats.llm.byte_bpe import vocabulary_path
+from barstats.llm.queries import held_out, toxic_lexicon
 
 DOCS = "doc_id long, text string, score double, removed string, version long"
 LONG = "the quick fox " * 20_000
@@ -234,3 +236,23 @@ def test_held_out_labels_are_predicted(spark, data_root, name, column, least):
     rows = getattr(queries, f"document_{name}")(spark, data).join(queries.table(spark, data, "labels"), "doc_id").filter("held_out")
     right, n = rows.selectExpr(f"avg(cast(predicted = {column} as int))", "count(*)").first()
     assert n > 300 and right >= least
+
+
+@pytest.mark.parametrize("label, text", [
+    # As these notices stand at the top of source files, wrapped and with comment signs.
+    ("mpl-2.0", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not\n * distributed */"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated\n\ndocumentation files (the"),
+    ("bsd", "# Redistribution and use in source and binary forms, with or\n# without modification, are permitted provided\n# that the following conditions\n# are met:"),
+    ("cc0-1.0", "To the extent possible under law,\nthe author has waived all copyright\nand related or neighboring\nrights to this work."),
+])
+def test_wrapped_notices_are_found(spark, label, text):
+    before, after = "some words before " * 7, " and words after it" * 30
+    rows = by_id(licenses.license_scan(docs_df(spark, [text, before + text + after, "the rights of the work and of any person, free in law " * 9])))
+    assert [rows[i]["labels"].split(",") for i in range(3)] == [[label], [label], [""]] and rows[1]["score"] >= 0.9
+
+
+def test_toxic_texts_that_were_held_out_are_caught(spark, data_root):
+    docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.1", f"{name}.parquet")) for name in ("documents", "labels"))
+    found = toxicity.toxicity(docs, toxic_lexicon(docs, labels)).join(labels, "doc_id").filter(held_out(3, 1) & F.col("toxic").isNotNull())
+    counts = {(r["toxic"], r["predicted"]): r["count"] for r in found.groupBy("toxic", "predicted").count().collect()}
+    assert counts[1, 1] / (counts[1, 1] + counts.get((1, 0), 0)) >= 0.88 and counts.get((0, 1), 0) <= 5

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+
 from barstats.llm import near_vectors, nearest_vectors
 from barstats.llm.components import components
 
@@ -67,6 +69,28 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     assert len(found) == len(rows) + len(ODD)
 
 
+@pytest.mark.parametrize("mean_cosine, share", [(0.0, 1.0), (0.7, 1.0), (0.8, 0.33)])
+def test_passes_find_planted_pairs_where_vectors_crowd(mean_cosine, share):
+    """The signatures of all passes, without Spark: partners at a cosine of 0.91 stand within a window."""
+    rng = np.random.default_rng(1)
+    rows = rng.standard_normal((20_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    crowd = int(share * len(rows))
+    rows[:crowd] = np.sqrt(1 - mean_cosine) * rows[:crowd] + np.sqrt(mean_cosine) * np.eye(64)[0]
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    away = rng.standard_normal((500, 64))
+    away -= (away * rows[:500]).sum(axis=1, keepdims=True) * rows[:500]
+    partners = 0.91 * rows[:500] + np.sqrt(1 - 0.91**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    sample = rows[rng.permutation(len(rows))[: near_vectors.SAMPLE]]
+    found = np.zeros(500, dtype=bool)
+    for k in range(near_vectors.passes_for(sample, len(rows), 0.9)):
+        cuts = near_vectors.medians(sample, k)
+        signs = near_vectors.signature(np.vstack([rows, partners]), k, cuts)
+        place = np.argsort(np.argsort(signs, kind="stable"))
+        found |= np.abs(place[:500] - place[len(rows):]) <= near_vectors.WINDOW
+    assert found.mean() >= 0.98
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_vectors.near_duplicates(empty).count() == 0
