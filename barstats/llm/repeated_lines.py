@@ -7,16 +7,17 @@ from collections.abc import Iterator
 from struct import Struct
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barstats.llm.tables import saved
+from barstats.llm.packs import bucket_of, packed, runs_of, unpacked
+from barstats.llm.tables import whole_groups
 
 DIGEST = Struct(">qq")
-PARTS = "doc_id long, version long, start long, length long, words long, whole boolean, high long, low long"
 SPANS = "array<struct<start: long, length: long, first_doc_id: long>>"
 #: The end of a sentence and the white space after it; the full stops of some scripts need none.
 SENTENCE_END = re.compile(r"[.!?…]+[\"'”’»)\]]*\s+|[。！？]+[”’」』）]*\s*")
@@ -28,6 +29,11 @@ WORD = re.compile(rf"\s*(?:[{UNSPACED}]|[^\s{UNSPACED}]+)\s*")
 LONG_SENTENCE = 25
 #: Repeated parts this close in characters make one run: a line break or an empty line lies between.
 BREAK = 2
+#: Texts whose parts are packed together, and bytes of text for each bucket of parts.
+ROWS = 2_500
+BUCKET_BYTES = 32 << 20
+#: Rows without doc_id are numbered from here on, by a hash of their text.
+UNNAMED = 2**62
 
 
 def n_words(words: list[str]) -> int:
@@ -84,20 +90,91 @@ def part_digests(text: str, min_words: int) -> Iterator[tuple[int, int, int, boo
         start += len(line) + 1
 
 
-def document_parts(docs: DataFrame, min_words: int) -> DataFrame:
-    """A row for each line of ``docs`` (doc_id, version, text), and for each sentence of a longer one."""
-    kinds = [pa.int64()] * 5 + [pa.bool_()] + [pa.int64()] * 2
-    names = ["doc_id", "version", "start", "length", "words", "whole", "high", "low"]
+#: How many bytes each column of a block takes for an entry.
+PACKED = {"high": 8, "low": 4, "rows": 4, "starts": 5, "lengths": 5, "words": 5, "whole": 1, "first": 8}
+BLOCKS = ["bucket", "known", "docs", "versions", *PACKED]
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def part_blocks(docs: DataFrame, min_words: int, buckets: int) -> DataFrame:
+    """The lines of ``docs`` (doc, version, text) and the sentences of longer ones, packed by the bucket of their digest.
+
+    Of equal parts in a batch only the earliest, and the earliest whole line, must be looked up.
+    The others are ``known`` to repeat ``first``, and go to any bucket.
+    """
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [(doc_id, version, *part)
-                   for doc_id, version, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "version")), batch["text"])
-                   for part in part_digests(text.as_py() or "", min_words)]
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), kinds)], names)
+            docs, versions = (batch[c].to_numpy() for c in ("doc", "version"))
+            for a in range(0, batch.num_rows, ROWS):
+                parts = [(row, *part) for row, text in enumerate(batch["text"][a: a + ROWS], a) for part in part_digests(text.as_py() or "", min_words)]
+                if parts:
+                    yield pack(docs, versions, *np.array(parts, dtype=np.int64).T)
+
+    def pack(docs, versions, row, start, length, words, whole, high, low) -> pa.RecordBatch:
+        low &= 2**32 - 1
+        doc, version = docs[row], versions[row]
+        order, later, line, first = compared(high, low, doc, version, start, whole)
+        known = np.zeros(len(row), dtype=bool)
+        known[order] = later & (line == whole[order].astype(bool))
+        told = np.zeros(len(row), dtype=np.int64)
+        told[order] = np.where(known[order], first, 0)
+        target = np.where(known, buckets + row % buckets, bucket_of(high, buckets))
+        by = np.argsort(target, kind="stable")
+        columns = {"high": high, "low": low, "starts": start, "lengths": length, "words": words, "whole": whole, "first": told}
+        out = []
+        for part in np.split(by, runs_of(target[by])[1:]):
+            texts, index = np.unique(row[part], return_inverse=True)
+            again = bool(known[part[0]])
+            # Known parts need no digest, the others no document that they repeat.
+            packs = {name: b"" if name in (("high", "low") if again else ("first",)) else packed(x[part], PACKED[name]) for name, x in columns.items()}
+            packs["rows"] = packed(index, PACKED["rows"])
+            out.append((int(target[part[0]] % buckets), again, docs[texts].tobytes(), versions[texts].tobytes(), *(packs[name] for name in PACKED)))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], BLOCKS)
+
+    return docs.select("doc", "version", "text").mapInArrow(
+        blocks, "bucket long, known boolean, " + ", ".join(f"{name} binary" for name in BLOCKS[2:]))
+
+
+def compared(high, low, doc, version, start, whole) -> tuple[np.ndarray, ...]:
+    """Parts by digest and place: their order, whether each repeats an earlier part, and an earlier line, and the document of that one."""
+    order = np.lexsort((version, start, doc, low, high))
+    high, low, doc, version, start, whole = (x[order] for x in (high, low, doc, version, start, whole))
+    cuts = runs_of(high, low)
+    size = np.diff(np.r_[cuts, len(order)])
+    first = np.repeat(cuts, size)
+    line = np.repeat(np.minimum.reduceat(np.where(whole > 0, np.arange(len(order)), len(order)), cuts), size) if len(cuts) else first
+    line = np.where(whole > 0, line, first)
+    elsewhere = lambda other: (doc != doc[other]) | (start != start[other]) | (version != version[other])
+    after_line = (whole > 0) & elsewhere(line)
+    return order, elsewhere(first), after_line, np.where(after_line, doc[line], doc[first])
+
+
+def repeated_parts(blocks: DataFrame, buckets: int) -> DataFrame:
+    """The parts that repeat an earlier one, each with a document that has it before."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["bucket"]):
+            packs = [dict(zip(BLOCKS, (x.as_py() for x in row))) for row in zip(*(table[c] for c in BLOCKS))]
+            for pack in packs:
+                if pack["known"]:
+                    row = read(pack)
+                    yield found(row, row["whole"] > 0, row["first"])
+            rows = [read(pack) for pack in packs if not pack["known"]]
+            if rows:
+                row = {name: np.concatenate([x[name] for x in rows]) for name in rows[0]}
+                order, later, line, first = compared(*(row[c] for c in ("high", "low", "doc", "version", "starts", "whole")))
+                yield found({name: x[order][later] for name, x in row.items() if len(x)}, line[later], first[later])
+
+    def read(pack: dict) -> dict[str, np.ndarray]:
+        row = {name: unpacked(pack[name], size) for name, size in PACKED.items()}
+        index = row.pop("rows")
+        return row | {name: np.frombuffer(pack[f"{name}s"], dtype=np.int64)[index] for name in ("doc", "version")}
+
+    def found(row: dict, line: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (row["doc"], row["version"], row["starts"], row["lengths"], row["words"], line, first)],
+            ["doc", "version", "start", "length", "words", "line", "first_doc_id"])
 
-    return docs.mapInArrow(rows, PARTS)
+    return blocks.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
+        search, "doc long, version long, start long, length long, words long, line boolean, first_doc_id long")
 
 
 def removable(parts: list[dict], min_run: int) -> list[dict]:
@@ -116,16 +193,17 @@ def removable(parts: list[dict], min_run: int) -> list[dict]:
 
 
 def removed_spans(repeated: DataFrame, min_run: int) -> DataFrame:
-    """(doc_id, version, spans) from the repeated ``parts`` of each document."""
+    """(doc, version, spans) from the repeated ``parts`` of each document."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "length", "first_doc_id")]))
         for batch in batches:
-            spans = [[{k: part[k] for k in ("start", "length", "first_doc_id")} for part in removable(parts, min_run)] or None
+            spans = [[{k: None if k == "first_doc_id" and part[k] >= UNNAMED else part[k] for k in ("start", "length", "first_doc_id")}
+                      for part in removable(parts, min_run)] or None
                      for parts in batch["parts"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["version"], pa.array(spans, kind)], ["doc_id", "version", "spans"])
+                [batch["doc"], batch["version"], pa.array(spans, kind)], ["doc", "version", "spans"])
 
-    return repeated.mapInArrow(rows, f"doc_id long, version long, spans {SPANS}").filter("spans is not null")
+    return repeated.mapInArrow(rows, f"doc long, version long, spans {SPANS}").filter("spans is not null")
 
 
 def without_spans(text: Column, starts: Column, lengths: Column) -> Column:
@@ -166,20 +244,15 @@ def without_repeats(docs: DataFrame, min_words: int = 3, removed: str = "removed
     one document, so all of them keep their first lines. Null and empty texts stay as they
     are, and so do all other columns, unless one has the name of the new one: it is replaced.
     """
-    keyed = docs.drop(removed).select(
-        F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"),
-        F.xxhash64("text").alias("version"))
-    parts = saved(document_parts(keyed.select("doc_id", "version", "text"), min_words), "parts")
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start", "version")
-    repeated = parts.groupBy("high", "low").agg(
-        F.min(place).alias("first"), F.min(F.when(F.col("whole"), place)).alias("first_line"), F.count("*").alias("n")).filter("n > 1")
-    line = F.col("whole") & (place != F.col("first_line"))
-    later = parts.join(repeated.drop("n"), ["high", "low"]).filter(place != F.col("first")).withColumn("line", line)
-    first = F.when(F.col("line"), F.col("first_line.doc_id")).otherwise(F.col("first.doc_id")).alias("first_doc_id")
-    spans = removed_spans(later.groupBy("doc_id", "version").agg(
-        F.collect_set(F.struct("start", "length", "words", "line", first)).alias("parts")), min_run)
-    found = keyed.alias("d").join(
-        spans.alias("r"), F.expr("d.doc_id <=> r.doc_id and d.version = r.version"), "left")
-    text = without_spans(F.col("d.text"), F.col("r.spans.start"), F.col("r.spans.length"))
-    return found.select(F.col("d.row").withField("text", text).alias("row"), F.col("r.spans").alias(removed)).select(
+    unnamed = UNNAMED + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    rows = docs.drop(removed)
+    doc, version = F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("doc"), F.xxhash64("text").alias("version")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(1, -(-size // BUCKET_BYTES))
+    later = repeated_parts(part_blocks(rows.select(doc, version, "text"), min_words, buckets), buckets)
+    spans = removed_spans(later.groupBy("doc", "version").agg(
+        F.collect_set(F.struct("start", "length", "words", "line", "first_doc_id")).alias("parts")), min_run)
+    found = rows.select(doc, version, F.struct("*").alias("row")).join(spans.alias("r"), ["doc", "version"], "left")
+    text = without_spans(F.col("row.text"), F.col("r.spans.start"), F.col("r.spans.length"))
+    return found.select(F.col("row").withField("text", text).alias("row"), F.col("r.spans").alias(removed)).select(
         "row.*", f"`{removed}`")
