@@ -189,7 +189,8 @@ def removable(parts: list[dict], min_run: int) -> list[dict]:
         runs[-1].append(part)
         end = part["start"] + part["length"]
         line_end = end if part["line"] else line_end
-    return [part for run in runs for part in run if part["line"] or sum(x["words"] for x in run) >= min_run]
+    long = [sum(part["words"] for part in run) >= min_run for run in runs]
+    return [part for run, whole in zip(runs, long) for part in run if part["line"] or whole]
 
 
 def removed_spans(repeated: DataFrame, min_run: int) -> DataFrame:
@@ -238,7 +239,8 @@ def without_repeats(docs: DataFrame, min_words: int = 3, removed: str = "removed
     more, so that a passage goes whatever stands around it. The earliest line or sentence is the
     one in the smallest doc_id (null last), there the first. A column named by ``removed`` lists
     the removed lines and sentences as (start, length, first_doc_id), with offsets in
-    characters of the text as it was; it is null where nothing was removed. Lines with fewer
+    characters of the text as it was; ``first_doc_id`` is a document that has the part before, and
+    null if that one has no id. The column is null where nothing was removed. Lines with fewer
     than ``min_words`` words, such as headings, stay; in scripts without spaces two letters
     count as a word. Rows equal in doc_id and text count as
     one document, so all of them keep their first lines. Null and empty texts stay as they
