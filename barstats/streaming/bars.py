@@ -14,6 +14,8 @@ and sessions of a contract are published only while its verdict accepts it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -69,6 +71,7 @@ DAY_TIMING = StructType(
         StructField("gaps", LongType()), StructField("max_gap", DoubleType()),
     ]
 )
+TIME_WARNINGS = StructType([StructField("contract", StringType()), StructField("warnings", ArrayType(StringType()))])
 
 
 def read_bar_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
@@ -76,8 +79,8 @@ def read_bar_stream(spark: SparkSession, landing: str, max_files: int = 1) -> Da
     return spark.readStream.schema(RAW_BARS).option("maxFilesPerTrigger", max_files).parquet(landing)
 
 
-def _start(df: DataFrame, out: str, checkpoint: str, available_now: bool, mode: str = "update"):
-    w = df.writeStream.outputMode(mode).foreachBatch(batch_writer(out)).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, handle, checkpoint: str, available_now: bool):
+    w = df.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
@@ -88,14 +91,14 @@ def start_daily(stream: DataFrame, out: str, checkpoint: str, available_now: boo
     days = enrich_bars(stream, settings).groupBy("contract", "trade_date").agg(
         *ohlcv_aggregates(), F.stddev_samp("close").alias("volatility")
     )
-    return _start(days, out, checkpoint, available_now)
+    return _start(days, batch_writer(out, ["contract", "trade_date"]), checkpoint, available_now)
 
 
 def start_sessions(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                    settings: Settings = DEFAULT):
     s = enrich_bars(stream, settings).groupBy("contract", "trade_date", "session").agg(
         *ohlcv_aggregates(), F.max("ts_local").alias("last_ts"))
-    return _start(s, out, checkpoint, available_now)
+    return _start(s, batch_writer(out, ["contract", "trade_date", "session"]), checkpoint, available_now)
 
 
 def start_value_checks(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
@@ -104,41 +107,49 @@ def start_value_checks(stream: DataFrame, out: str, checkpoint: str, available_n
 
     Each batch also writes, to ``<out>_verdicts``, the verdict of every contract whose
     verdict changed in that batch: update mode hands over each touched contract's whole
-    current state, so its verdict is known without reading the others.
+    current state, so its verdict is known without reading the others. Warnings about times
+    are left to ``start_timing_checks``, which logs its own.
     """
-    write = batch_writer(out)
+    write = batch_writer(out, ["contract"])
     verdict_log = f"{out.rstrip('/')}_verdicts"
-    timing_out = f"{out.rstrip('/').rsplit('/', 1)[0]}/timing"
+    log = batch_writer(verdict_log, ["contract"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         write(batch, batch_id)
-        v = verdicts(batch, _timing(spark, timing_out, settings), settings)
-        before = latest(spark, verdict_log, ACCEPTANCE, ["contract"], before=batch_id).select(
-            "contract", F.col("accepted").alias("was_accepted"), F.col("errors").alias("had_errors"),
-            F.col("warnings").alias("had_warnings"),
-        )
-        changed = v.join(before, "contract", "left").where(
-            F.col("was_accepted").isNull() | (F.col("was_accepted") != F.col("accepted"))
-            | (F.col("had_errors") != F.col("errors")) | (F.col("had_warnings") != F.col("warnings"))
-        ).select(*ACCEPTANCE.fieldNames())
-        changed.write.mode("overwrite").parquet(f"{verdict_log}/batch_id={batch_id}")
+        untimed = spark.createDataFrame([], "contract string, dup_rows bigint, n_gaps bigint")
+        now = verdicts(batch, untimed, settings).select(*ACCEPTANCE.fieldNames())
+        log(_changed(now, latest(spark, verdict_log, ACCEPTANCE, ["contract"], before=batch_id),
+                     ["accepted", "errors", "warnings"]), batch_id)
         batch.unpersist()
 
-    w = value_profile(stream, settings).writeStream.outputMode("update").foreachBatch(handle)
-    w = w.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    return _start(value_profile(stream, settings), handle, checkpoint, available_now)
+
+
+def _changed(now: DataFrame, before: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``now`` for contracts that ``before`` lacks or has with other values in ``columns``."""
+    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ["contract", *columns]]
+    return now.alias("n").join(before.alias("b"), reduce(and_, same), "left_anti")
 
 
 def verdict_changes(spark: SparkSession, out: str) -> DataFrame:
-    """Every verdict change emitted so far, with the batch that emitted it."""
+    """Every change of acceptance, errors or warnings about values, with the batch that found it.
+
+    Changes in the warnings about times are in ``timing_changes``.
+    """
     return spark.read.schema(StructType(list(ACCEPTANCE.fields) + [StructField("batch_id", LongType())])).parquet(
         f"{out.rstrip('/')}/values_verdicts"
     )
 
 
+def timing_changes(spark: SparkSession, out: str) -> DataFrame:
+    """Every change in a contract's warnings about repeated times and gaps, with the batch that found it."""
+    return spark.read.schema(StructType([*TIME_WARNINGS.fields, StructField("batch_id", LongType())])).parquet(
+        f"{out.rstrip('/')}/timing_warnings"
+    )
+
+
 def _timing_update(gap_minutes: float):
     def update(key, batches, state):
         contract, src_date = key
@@ -169,7 +180,10 @@ def _timing_update(gap_minutes: float):
 
 def start_timing_checks(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                         settings: Settings = DEFAULT):
-    """Repeated source times and gaps, as sorted distinct times per (contract, source date)."""
+    """Repeated source times and gaps, as sorted distinct times per (contract, source date).
+
+    Each batch also writes, to ``<out>_warnings``, the warnings of every contract for which they changed.
+    """
     timed = stream.where(F.col("ts_local").isNotNull()).select(
         "contract",
         F.to_date("ts_local").alias("src_date"),
@@ -179,7 +193,22 @@ def start_timing_checks(stream: DataFrame, out: str, checkpoint: str, available_
         _timing_update(float(settings.gap_minutes)), DAY_TIMING, TIMING_STATE, "update",
         GroupStateTimeout.NoTimeout,
     )
-    return _start(days, out, checkpoint, available_now)
+    write = batch_writer(out, ["contract", "src_date"])
+    warning_log = f"{out.rstrip('/')}_warnings"
+    log = batch_writer(warning_log, ["contract"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write(batch, batch_id)
+        touched = spark.read.schema(DAY_TIMING).parquet(f"{out.rstrip('/')}/batch_id={batch_id}").select("contract")
+        timing = _timing(spark, out, settings, touched.distinct(), before=batch_id + 1)
+        found = F.array(F.when(F.col("dup_rows") > 0, "DUPLICATES"), F.when(F.col("n_gaps") > 0, "GAPS"))
+        now = timing.select("contract", F.array_compact(found).alias("warnings"))
+        before = latest(spark, warning_log, TIME_WARNINGS, ["contract"], before=batch_id)
+        # A contract's warnings only grow, so one without any has no change to log.
+        log(_changed(now.where(F.size("warnings") > 0), before, ["warnings"]), batch_id)
+
+    return _start(days, handle, checkpoint, available_now)
 
 
 def start_bar_streams(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True,
@@ -196,8 +225,11 @@ def start_bar_streams(spark: SparkSession, landing: str, out: str, checkpoint: s
     ]
 
 
-def _timing(spark: SparkSession, timing_out: str, settings: Settings) -> DataFrame:
-    days = latest(spark, timing_out, DAY_TIMING, ["contract", "src_date"])
+def _timing(spark: SparkSession, timing_out: str, settings: Settings, contracts: DataFrame | None = None,
+            before: int | None = None) -> DataFrame:
+    days = latest(spark, timing_out, DAY_TIMING, ["contract", "src_date"], before)
+    if contracts is not None:
+        days = days.join(contracts, "contract", "left_semi")
     epoch = F.lit(EPOCH).cast("timestamp_ntz")
     days = days.select(
         "contract", "src_date",

@@ -12,6 +12,7 @@ from barstats.operators.quality import contract_acceptance
 from barstats.plans import tables
 from barstats.plans.ingest import accepted_bars
 from barstats.streaming import bars as SB
+from barstats.streaming.changelog import batch_writer, latest
 from tests.compare import differences
 from tests.conftest import bars_df
 
@@ -72,6 +73,33 @@ def test_a_new_warning_is_logged(spark, scratch):
     assert changes == [(True, []), (True, ["NULLS"])]
 
 
+def test_a_warning_about_times_in_the_last_batch_is_logged(spark, scratch):
+    # Made-up bars: the second comes an hour after the first, the third at the same time as the second.
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    for line, hour in ((1, 10), (2, 11), (3, 11)):
+        at = dt.datetime(2025, 1, 6, hour)
+        bars_df(spark, [("X", line, at, 20000.0, 20001.0, 19999.0, 20000.0, 5)]).write.mode("append").parquet(landing)
+        SB.start_timing_checks(SB.read_bar_stream(spark, landing), f"{out}/timing", ck).awaitTermination()
+    assert [r.warnings for r in SB.timing_changes(spark, out).orderBy("batch_id").collect()] == [["GAPS"], ["DUPLICATES", "GAPS"]]
+
+
+def test_reading_a_changelog_takes_no_longer_after_many_batches(spark, scratch):
+    log, schema, expected = f"{scratch}/log", "key bigint, value bigint", {}
+    write = batch_writer(log, ["key"], every=4)
+    files = []
+    for n in range(19):
+        rows = [(n % 3, n), (10 + n % 2, -n)]
+        expected |= dict(rows)
+        write(spark.createDataFrame(rows, schema).coalesce(1), n)
+        now = latest(spark, log, spark.createDataFrame([], schema).schema, ["key"])
+        assert {r.key: r.value for r in now.collect()} == expected
+        files.append(len(now.inputFiles()))
+    assert max(files[8:]) <= max(files[4:8]) <= 4 + 8
+    # A replayed batch sees only what came before it.
+    earlier = latest(spark, log, now.schema, ["key"], before=2)
+    assert {r.key: r.value for r in earlier.collect()} == {0: 0, 10: 0, 1: 1, 11: -1}
+
+
 def test_file_stream_replaces_a_redelivered_file(spark, scratch):
     from barstats.sources.store import read_bar_store
     from barstats.streaming import files as SF
