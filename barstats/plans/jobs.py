@@ -1,8 +1,7 @@
 """Whole jobs: each composes operators, writes its outputs under one folder, returns tables.
 
-A job writes its shared roll-up (classified days, session roll-up) first and reads it back,
-so every later output starts from a stored table rather than recomputing from bars, and
-a lost executor costs at most the stage being written.
+Jobs start from roll-ups (classified days, sessions), which they write first and read back, so no
+later output goes back to the bars, and a lost executor costs at most the stage being written.
 """
 
 from __future__ import annotations
@@ -40,9 +39,9 @@ def _write_all(tables: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
     return {name: _stored(df, f"{out}/{name}") for name, df in tables.items()}
 
 
-def analyze_days(bars: DataFrame, out: str, settings: Settings = DEFAULT) -> JobOutput:
-    """Days, classes, outliers, thresholds, streaks, class shares, top days and a CSV export."""
-    classified = _stored(D.classify_days(D.daily_ohlcv(bars), settings=settings), f"{out}/classified")
+def analyze_days(classified: DataFrame, out: str, settings: Settings = DEFAULT) -> JobOutput:
+    """Classified days, their thresholds, streaks, class shares, top days and a CSV export."""
+    classified = _stored(classified, f"{out}/classified")
     tables = _write_all(
         {
             "metric_thresholds": D.metric_thresholds(classified, ("day_range",), settings),
@@ -56,9 +55,9 @@ def analyze_days(bars: DataFrame, out: str, settings: Settings = DEFAULT) -> Job
     return JobOutput(classified, tables)
 
 
-def analyze_sessions(bars: DataFrame, out: str, classified: DataFrame | None = None) -> JobOutput:
-    """Session roll-up, distribution, dominance, correlations and, given classes, the class breakdown."""
-    sessions = _stored(N.session_rollup(bars), f"{out}/sessions")
+def analyze_sessions(sessions: DataFrame, classified: DataFrame, out: str) -> JobOutput:
+    """The session roll-up with its distribution, dominance, correlations and class breakdown."""
+    sessions = _stored(sessions, f"{out}/sessions")
     shares = N.session_range_share(sessions)
     pivot = N.session_range_pivot(sessions)
     dominant = N.dominant_session(sessions)
@@ -68,11 +67,9 @@ def analyze_sessions(bars: DataFrame, out: str, classified: DataFrame | None = N
         "dominant_session_share": N.dominant_session_share(dominant),
         "session_correlations": N.session_correlations(pivot, sessions),
         "session_day_correlations": N.session_day_correlations(shares),
+        "session_range_by_class": N.session_range_by_class(sessions, classified),
     }
-    if classified is not None:
-        outputs["session_range_by_class"] = N.session_range_by_class(sessions, classified)
-    tables = _write_all(outputs, out)
-    return JobOutput(sessions.select(*N.SESSION_COLUMNS), {"sessions_full": sessions, **tables})
+    return JobOutput(sessions.select(*N.SESSION_COLUMNS), {"sessions_full": sessions, **_write_all(outputs, out)})
 
 
 def analyze_patterns(classified: DataFrame, sessions: DataFrame, out: str, settings: Settings = DEFAULT) -> JobOutput:
@@ -152,17 +149,19 @@ def full_analysis(spark: SparkSession, bars: DataFrame, pairs: DataFrame, out: s
     """
     summary = _write_all({"dataset_summary": dataset_summary(bars), "session_bar_counts": session_bar_counts(bars)},
                          out)
-    days = analyze_days(bars, f"{out}/days")
-    ses = analyze_sessions(bars, f"{out}/sessions", days.main)
-    pats = analyze_patterns(days.main, ses.tables["sessions_full"], f"{out}/patterns")
-    months = analyze_months(days.main, f"{out}/months")
-    comp = compare_contracts(days.main, ses.tables["sessions_full"], pairs, f"{out}/contracts")
-    reports = report_tables(days.main, ses.tables["sessions_full"], ses.tables["session_day_correlations"],
+    both = _stored(N.days_and_sessions(bars), f"{out}/rollups")
+    days = analyze_days(D.classify_days(D.finished_days(both.where("whole_day = 1"))), f"{out}/days")
+    ses = analyze_sessions(N.finished_sessions(both.where("whole_day = 0")), days.main, f"{out}/sessions")
+    classified, sessions = days.main, ses.tables["sessions_full"]
+    pats = analyze_patterns(classified, sessions, f"{out}/patterns")
+    months = analyze_months(classified, f"{out}/months")
+    comp = compare_contracts(classified, sessions, pairs, f"{out}/contracts")
+    reports = report_tables(classified, sessions, ses.tables["session_day_correlations"],
                             ses.tables["session_correlations"], ses.tables["dominant_session_share"],
                             f"{out}/reports")
     everything = {**summary, "classify_days": days.main, **days.tables, "session_ohlcv": ses.main,
-                  **{k: v for k, v in ses.tables.items() if k != "sessions_full"}, "rule_book": pats.main,
-                  **pats.tables, "monthly_ranking": months.main, **months.tables,
+                  **{k: v for k, v in ses.tables.items() if k != "sessions_full"},
+                  "rule_book": pats.main, **pats.tables, "monthly_ranking": months.main, **months.tables,
                   "contract_comparison": comp.main, **comp.tables, **reports}
     parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"))
              for name, df in everything.items()]

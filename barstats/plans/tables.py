@@ -443,36 +443,32 @@ def _history_store(spark: SparkSession, data_dir: str, work: str, contracts: lis
 
 def analyze_days(spark, data_dir, contracts=None):
     work = scratch_dir(spark, "analyze-days")
-    return J.analyze_days(_history_store(spark, data_dir, work, contracts), f"{work}/out").main
+    b = _history_store(spark, data_dir, work, contracts)
+    return J.analyze_days(D.classify_days(D.daily_ohlcv(b)), f"{work}/out").main
 
 
 def analyze_sessions(spark, data_dir, contracts=None):
     work = scratch_dir(spark, "analyze-sessions")
-    b = _history_store(spark, data_dir, work, contracts)
-    days = J.analyze_days(b, f"{work}/days")
-    return J.analyze_sessions(b, f"{work}/out", days.main).main
+    days, sessions = deliveries.days_and_sessions(_history_store(spark, data_dir, work, contracts), f"{work}/rollups")
+    return J.analyze_sessions(sessions, days, f"{work}/out").main
 
 
 def analyze_patterns(spark, data_dir, contracts=None):
     work = scratch_dir(spark, "analyze-patterns")
-    b = _history_store(spark, data_dir, work, contracts)
-    days = J.analyze_days(b, f"{work}/days")
-    ses = J.analyze_sessions(b, f"{work}/sessions", days.main)
-    return J.analyze_patterns(days.main, ses.tables["sessions_full"], f"{work}/out").main
+    days, sessions = deliveries.days_and_sessions(_history_store(spark, data_dir, work, contracts), f"{work}/rollups")
+    return J.analyze_patterns(days, sessions, f"{work}/out").main
 
 
 def analyze_months(spark, data_dir, contracts=None):
     work = scratch_dir(spark, "analyze-months")
-    days = J.analyze_days(_history_store(spark, data_dir, work, contracts), f"{work}/days")
-    return J.analyze_months(days.main, f"{work}/out").main
+    b = _history_store(spark, data_dir, work, contracts)
+    return J.analyze_months(D.classify_days(D.daily_ohlcv(b)), f"{work}/out").main
 
 
 def compare_contracts(spark, data_dir, contracts=None):
     work = scratch_dir(spark, "compare-contracts")
-    b = _history_store(spark, data_dir, work, contracts)
-    days = J.analyze_days(b, f"{work}/days")
-    ses = J.analyze_sessions(b, f"{work}/sessions")
-    return J.compare_contracts(days.main, ses.tables["sessions_full"], pairs(spark, data_dir), f"{work}/out").main
+    days, sessions = deliveries.days_and_sessions(_history_store(spark, data_dir, work, contracts), f"{work}/rollups")
+    return J.compare_contracts(days, sessions, pairs(spark, data_dir), f"{work}/out").main
 
 
 def merge_bar_store(spark, data_dir):
