@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from struct import Struct
 from zlib import crc32
@@ -31,7 +32,7 @@ LONG_SENTENCE = 25
 BREAK = 2
 #: Texts whose parts are packed together, and bytes of text for each bucket of parts.
 ROWS = 2_500
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
 #: Rows without doc_id are numbered from here on, by a hash of their text.
 UNNAMED = 2**62
 
@@ -90,6 +91,16 @@ def part_digests(text: str, min_words: int) -> Iterator[tuple[int, int, int, boo
         start += len(line) + 1
 
 
+def part_columns(texts: pa.Array, min_words: int) -> np.ndarray:
+    """The number of its text and the ``part_digests`` of every part, a column of numbers each."""
+    # There are very many parts: a tuple for each would take several times the memory.
+    parts = array("q")
+    for row, text in enumerate(texts):
+        for part in part_digests(text.as_py() or "", min_words):
+            parts.extend((row, *part))
+    return np.array(parts, dtype=np.int64).reshape(-1, 7).T
+
+
 #: How many bytes each column of a block takes for an entry.
 PACKED = {"high": 8, "low": 4, "rows": 4, "starts": 5, "lengths": 5, "words": 5, "whole": 1, "first": 8}
 BLOCKS = ["bucket", "known", "docs", "versions", *PACKED]
@@ -105,9 +116,9 @@ def part_blocks(docs: DataFrame, min_words: int, buckets: int) -> DataFrame:
         for batch in batches:
             docs, versions = (batch[c].to_numpy() for c in ("doc", "version"))
             for a in range(0, batch.num_rows, ROWS):
-                parts = [(row, *part) for row, text in enumerate(batch["text"][a: a + ROWS], a) for part in part_digests(text.as_py() or "", min_words)]
-                if parts:
-                    yield pack(docs, versions, *np.array(parts, dtype=np.int64).T)
+                row, *parts = part_columns(batch["text"][a: a + ROWS], min_words)
+                if len(row):
+                    yield pack(docs, versions, row + a, *parts)
 
     def pack(docs, versions, row, start, length, words, whole, high, low) -> pa.RecordBatch:
         low &= 2**32 - 1
@@ -200,7 +211,7 @@ def removed_spans(repeated: DataFrame, min_run: int) -> DataFrame:
         for batch in batches:
             spans = [[{k: None if k == "first_doc_id" and part[k] >= UNNAMED else part[k] for k in ("start", "length", "first_doc_id")}
                       for part in removable(parts, min_run)] or None
-                     for parts in batch["parts"].to_pylist()]
+                     for parts in (x.as_py() for x in batch["parts"])]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc"], batch["version"], pa.array(spans, kind)], ["doc", "version", "spans"])
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from barstats.llm import periodic_runs, repeated_substrings
+from barstats.llm import periodic_runs, repeated_lines, repeated_substrings
 from barstats.llm.suffix_array import common_prefixes, eight_bytes, first_owners, suffix_order
 
 DOCS = "doc_id long, text string, removed string, runs string, version long"
@@ -134,3 +136,13 @@ def test_tables_without_rows(spark):
     empty = docs_df(spark, []).limit(0)
     assert repeated_substrings.without_repeated_substrings(empty).count() == 0
     assert periodic_runs.periodic_runs(empty).count() == 0
+
+
+def test_parts_of_texts_take_little_memory():
+    texts = pa.array(["\n".join(f"line {i} of text {k} differs" for i in range(200)) for k in range(100)])
+    tracemalloc.start()
+    parts = repeated_lines.part_columns(texts, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert parts.shape == (7, 20_000)
+    assert peak < 200 * parts.shape[1]
