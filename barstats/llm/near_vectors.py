@@ -3,15 +3,15 @@
 Each pass cuts many random projections at their medians and orders all vectors by the sides on
 which they lie. Vectors at a small angle share most sides and so tend to stand close: every vector
 is compared with those in its own and the next block of the order. Passes differ in their
-projections. Their number is measured on a sample, so that few pairs are missed at any size of the
-table, also where vectors crowd together. Verified pairs join into groups; inside each group, links are then counted
-exactly, so that a group larger than a window loses none.
+projections. Their number is measured on all vectors, so that few pairs are missed at any size of the
+table, also where vectors crowd together. Verified pairs join into groups; inside each group, links
+are then counted exactly, so that a group larger than a window loses none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from math import log2
+from collections.abc import Callable, Iterator
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ BLOCK = 1024
 BITS = 62
 MISS = 0.01
 SEED = 20
-#: Vectors, chosen by a hash, on which medians and the number of passes are measured.
-SAMPLE = 4096
+#: Medians and the number of passes are measured on all vectors, in groups of about this many, dealt by a hash.
+GROUP = 4096
 TRIALS = 48
 
 
@@ -54,37 +54,74 @@ def signature(units: np.ndarray, k: int, cuts: np.ndarray) -> np.ndarray:
     return (units @ directions(k, units.shape[1]) > cuts) @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
 
 
-def passes_for(units: np.ndarray, rows: int, min_cosine: float) -> int:
-    """Passes after which pairs just at ``min_cosine`` are missed with a chance below MISS.
+def groups_of(rows: int) -> int:
+    return max(1, ceil(rows / GROUP))
 
-    Measured on a sample: each vector gets a made-up partner at that cosine, and trial passes show
-    how often the two come to stand within a window. Where vectors crowd together, more of them lie
-    between the two, and more passes are needed. A window of a very large table is too small to be
-    seen in the sample; the chance is then carried on from the windows that can be seen.
+
+def trials(units: np.ndarray, rows: int, min_cosine: float) -> np.ndarray:
+    """How often pairs just at ``min_cosine`` come to stand within a window, in trial passes over a group.
+
+    Each vector gets a made-up partner at that cosine. Entry n counts the vectors that stood near
+    theirs in n of TRIALS passes; the last entry counts all cases within twice the distance. Where
+    vectors crowd together, more of them lie between the two. Of ``rows`` vectors in all, the group
+    has its share within a window, but 4 at least.
     """
-    if len(units) < 2:
-        return 1
     away = np.random.default_rng(SEED).standard_normal(units.shape)
     away -= (away * units).sum(axis=1, keepdims=True) * units
     length = np.linalg.norm(away, axis=1, keepdims=True)
     partners = min_cosine * units + np.sqrt(1 - min_cosine**2) * away / np.where(length > 0, length, 1)
-    reach = WINDOW * len(units) / rows
-    seen = max(reach, 4.0)
-    near, nearer = np.zeros(len(units)), np.zeros(len(units))
+    seen = max(WINDOW / groups_of(rows), 4.0)
+    near, nearer = 0, np.zeros(len(units), dtype=np.int64)
     for k in range(TRIALS):
         cuts = medians(units, k)
-        order = np.sort(signature(units, k, cuts))
-        apart = np.abs(np.searchsorted(order, signature(partners, k, cuts)) - np.searchsorted(order, signature(units, k, cuts)))
-        near += apart <= 2 * seen
+        signs = signature(units, k, cuts)
+        order = np.sort(signs)
+        apart = np.abs(np.searchsorted(order, signature(partners, k, cuts)) - np.searchsorted(order, signs))
+        near += int((apart <= 2 * seen).sum())
         nearer += apart <= seen
-    found = (nearer + 0.5) / (TRIALS + 1)
-    found *= min(1.0, nearer.sum() / max(1.0, near.sum())) ** log2(seen / reach)
+    return np.r_[np.bincount(nearer, minlength=TRIALS + 1), near]
+
+
+def passes_for(counts: np.ndarray, rows: int) -> int:
+    """Passes after which pairs are missed with a chance below MISS, from the summed ``trials`` of all groups.
+
+    A window of a very large table is too small to be seen in a group; the chance is then carried on
+    from the windows that can be seen.
+    """
+    vectors, near = counts[:-1], counts[-1]
+    if vectors.sum() < 2:
+        return 1
+    times = np.arange(TRIALS + 1)
+    found = (times + 0.5) / (TRIALS + 1)
+    reach = WINDOW / groups_of(rows)
+    found *= min(1.0, vectors @ times / max(1, near)) ** log2(max(reach, 4.0) / reach)
     passes = 1
-    while np.mean((1 - found) ** passes) > MISS:
+    while np.average((1 - found) ** passes, weights=vectors) > MISS:
         passes += 1
     return passes
 
 
+def measured(values: DataFrame, rows: int, min_cosine: float, width: int) -> list[np.ndarray]:
+    """The cuts of every pass that is needed: medians over all vectors, as means over groups of them."""
+    dealt = values.select(F.pmod(F.xxhash64(F.lit(SEED), "vec_id"), F.lit(groups_of(rows))).alias("part"), "vector")
+
+    def summed(measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The sum over all groups of a row of numbers for each."""
+        def numbers(group: pa.Table) -> pa.Table:
+            found = measure(unit_rows(group["vector"], width))
+            return pa.table({"place": np.arange(len(found)), "value": found.astype(np.float64)})
+
+        found = dealt.groupBy("part").applyInArrow(numbers, "place long, value double").groupBy("place").agg(
+            F.sum("value").alias("value")).toArrow().sort_by("place")
+        return found["value"].to_numpy()
+
+    if not rows:
+        return [np.zeros(BITS)]
+    passes = passes_for(summed(lambda units: trials(units, rows, min_cosine)), rows)
+    total = summed(lambda units: len(units) * np.concatenate([medians(units, k) for k in range(passes)]))
+    return list((total / rows).reshape(passes, BITS))
+
+
 def signatures(values: DataFrame, cuts: list[np.ndarray], width: int) -> DataFrame:
     """For each pass a row with the sides of its cuts on which the vector lies."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,9 +204,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, id_column: str
     values = saved(keyed.groupBy("high", "low").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
     size = values.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
-    chosen = values.select("vector").orderBy(F.xxhash64(F.lit(SEED), "vec_id")).limit(SAMPLE).toArrow()
-    sample = unit_rows(chosen["vector"], size[1]) if len(chosen) else np.zeros((0, size[1]))
-    cuts = [medians(sample, k) for k in range(passes_for(sample, size[0], min_cosine))]
+    cuts = measured(values, size[0], min_cosine, size[1])
     found = components(neighbour_edges(values, min_cosine, cuts, size[1]))
     members = values.join(found, values.vec_id == found.node).select("component", "vec_id", "copies", "vector")
     classes = (

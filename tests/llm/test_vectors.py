@@ -81,16 +81,27 @@ def test_passes_find_planted_pairs_where_vectors_crowd(mean_cosine, share):
     away = rng.standard_normal((500, 64))
     away -= (away * rows[:500]).sum(axis=1, keepdims=True) * rows[:500]
     partners = 0.91 * rows[:500] + np.sqrt(1 - 0.91**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
-    sample = rows[rng.permutation(len(rows))[: near_vectors.SAMPLE]]
+    groups = np.array_split(rows[rng.permutation(len(rows))], 5)
+    counts = sum(near_vectors.trials(group, len(rows), 0.9) for group in groups)
     found = np.zeros(500, dtype=bool)
-    for k in range(near_vectors.passes_for(sample, len(rows), 0.9)):
-        cuts = near_vectors.medians(sample, k)
+    for k in range(near_vectors.passes_for(counts, len(rows))):
+        cuts = np.mean([near_vectors.medians(group, k) for group in groups], axis=0)
         signs = near_vectors.signature(np.vstack([rows, partners]), k, cuts)
         place = np.argsort(np.argsort(signs, kind="stable"))
         found |= np.abs(place[:500] - place[len(rows):]) <= near_vectors.WINDOW
     assert found.mean() >= 0.98
 
 
+def test_cuts_and_passes_are_measured_on_all_vectors(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "GROUP", 100)
+    rows = np.random.default_rng(2).standard_normal((1000, 8)) + 1
+    values = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, vector array<double>")
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    for k, cuts in enumerate(near_vectors.measured(values, 1000, 0.9, 8)[:3]):
+        above = (units @ near_vectors.directions(k, 8) > cuts).mean(axis=0)
+        assert np.abs(above - 0.5).max() < 0.03
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_vectors.near_duplicates(empty).count() == 0
