@@ -168,3 +168,15 @@ def test_ingestion_writes_store_findings_and_summary(spark, scratch):
     assert found[("B", "DUPLICATES", "ts_local")] == ("WARNING", 2, None)
     assert not [k for k, v in found.items() if k[0] == "A" and v[0] == "ERROR"]
     assert spark.read.option("header", True).csv(f"{scratch}/summary").count() == 1
+
+
+def test_many_bars_of_one_input_split_are_written_by_many_tasks(spark, sf_small, scratch):
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    try:
+        write_bar_store(tables.bars(spark, sf_small).coalesce(1), f"{scratch}/store")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    stored = read_bar_store(spark, f"{scratch}/store")
+    assert stored.count() == tables.bars(spark, sf_small).count()
+    assert stored.select(F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1)).distinct().count() > 1
