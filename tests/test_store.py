@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -171,12 +172,12 @@ def test_ingestion_writes_store_findings_and_summary(spark, scratch):
 
 
 def test_many_bars_of_one_input_split_are_written_by_many_tasks(spark, sf_small, scratch):
-    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few bars would go to one task
     try:
         write_bar_store(tables.bars(spark, sf_small).coalesce(1), f"{scratch}/store")
     finally:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     stored = read_bar_store(spark, f"{scratch}/store")
     assert stored.count() == tables.bars(spark, sf_small).count()
-    assert stored.select(F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1)).distinct().count() > 1
+    files = spark.read.parquet(f"{scratch}/store").inputFiles()
+    assert len({re.search("part-([0-9]+)", name)[1] for name in files}) > 1
